@@ -118,6 +118,14 @@ def describe_by_sku(spark, tables_dir):
                       F.col("_q")[2].alias("p75"), "max")
 
 
+# Reference SQL (DuckDB) for the description of cleaned sales per SKU.
+DESCRIBE_BY_SKU_SQL = cleaning.with_cleaned("""
+SELECT SKU, count(Sales_Cleaned) AS count, avg(Sales_Cleaned) AS mean, stddev_samp(Sales_Cleaned) AS std,
+  min(Sales_Cleaned) AS min, quantile_cont(Sales_Cleaned, 0.25) AS p25, quantile_cont(Sales_Cleaned, 0.5) AS p50,
+  quantile_cont(Sales_Cleaned, 0.75) AS p75, max(Sales_Cleaned) AS max
+FROM cleaned GROUP BY SKU""")
+
+
 def approx_describe_by_sku(spark, tables_dir, accuracy: int = 10000):
     """Quartiles by Greenwald-Khanna summaries: mergeable, bounded memory per SKU."""
     x = F.col("Sales_Cleaned")
@@ -198,6 +206,16 @@ def sales_with_segments(spark, tables_dir):
         .select("Date", "SKU", "Sales", "Promo_Flag", "segment", "model_family")
 
 
+# Reference SQL (DuckDB) for plan and history rows joined to their supplied segments.
+PLAN_WITH_SEGMENTS_SQL = plan_files.with_plan(f"""
+SELECT p.Date, p.SKU, p.Baseline_P50, p.Plan, p.Constrained_Plan, s.segment, s.model_family
+FROM plan p JOIN ({segments.SCAN_SEGMENT_OVERRIDES_SQL}) s USING (SKU)""")
+SALES_WITH_SEGMENTS_SQL = history.with_history(f"""
+SELECT h.Date, h.SKU, h.Sales, h.Promo_Flag, s.segment, s.model_family
+FROM history h JOIN ({segments.SCAN_SEGMENT_OVERRIDES_SQL}) s USING (SKU)""")
+DISTINCT_SKU_SEGMENTS_SQL = f"SELECT DISTINCT SKU, segment FROM ({PLAN_WITH_SEGMENTS_SQL})"
+
+
 def distinct_sku_segments(spark, tables_dir):
     return plan_with_segments(spark, tables_dir).select("SKU", "segment").distinct()
 

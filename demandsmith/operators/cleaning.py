@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsmith.functions.columns import clip_between, season_of
+from demandsmith.operators.history import with_history
 from demandsmith.policy import DEFAULT_POLICY, Policy
 
 def _by_sku():
@@ -93,3 +94,50 @@ def check_within_sigma(cleaned: DataFrame, k: float = 3.0) -> DataFrame:
         F.count(F.when(F.col("_bad"), F.lit(1))).alias("violations")
     ).select(F.lit("within_sigma").alias("check"), F.lit("Sales_Cleaned").alias("column"),
              "violations", (F.col("violations") == 0).alias("passed"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STATS = """(SELECT *, avg(Sales) OVER (PARTITION BY SKU) AS _m,
+                   stddev_samp(Sales) OVER (PARTITION BY SKU) AS _s FROM history)"""
+
+_CLEANED_BODY = f"""
+SELECT Date, SKU, Sales, Promo_Flag, Marketing_Spend,
+  CASE WHEN _s IS NULL OR Sales IS NULL THEN CAST(Sales AS DOUBLE)
+       WHEN Sales < _m - 3 * _s THEN _m - 3 * _s
+       WHEN Sales > _m + 3 * _s THEN _m + 3 * _s
+       ELSE CAST(Sales AS DOUBLE) END AS Sales_Cleaned,
+  CASE WHEN Sales IS NULL OR _s IS NULL OR _s = 0 THEN NULL ELSE (Sales - _m) / _s END AS z_score
+FROM {_STATS}
+"""
+
+
+def with_cleaned(sql: str) -> str:
+    """Reference SQL over the cleaned history, available as ``cleaned``."""
+    return with_history(f", cleaned AS ({_CLEANED_BODY}) {sql}")
+
+
+ZSCORE_SQL = with_cleaned("SELECT Date, SKU, Sales, z_score FROM cleaned")
+DETECT_ANOMALIES_SQL = with_cleaned("SELECT Date, SKU, Sales, z_score FROM cleaned WHERE abs(z_score) > 3.0")
+CLIP_OUTLIERS_SQL = with_cleaned(
+    "SELECT Date, SKU, Sales, Promo_Flag, Marketing_Spend, Sales_Cleaned FROM cleaned")
+CALENDAR_FEATURES_SQL = with_history("""
+SELECT Date, SKU, Sales, CAST(month(Date) AS INTEGER) AS Month,
+  CASE WHEN month(Date) IN (12, 1, 2) THEN 'Winter' WHEN month(Date) IN (3, 4, 5) THEN 'Spring'
+       WHEN month(Date) IN (6, 7, 8) THEN 'Summer' ELSE 'Fall' END AS Season
+FROM history""")
+ANOMALY_REPORT_BY_SKU_SQL = with_cleaned("""
+SELECT SKU, count(*) AS weeks,
+  count(*) FILTER (WHERE Sales_Cleaned <> Sales) AS clipped_weeks,
+  coalesce(sum(abs(Sales - Sales_Cleaned)) FILTER (WHERE Sales_Cleaned <> Sales), 0) AS clipped_volume,
+  max(abs(z_score)) AS max_abs_z
+FROM cleaned GROUP BY SKU""")
+CHECK_WITHIN_SIGMA_SQL = with_cleaned(f"""
+, b AS (SELECT c.*, s._m - 3 * s._s AS lo, s._m + 3 * s._s AS hi, s._s
+        FROM cleaned c JOIN (SELECT DISTINCT SKU, _m, _s FROM {_STATS}) s USING (SKU))
+SELECT 'within_sigma' AS "check", 'Sales_Cleaned' AS "column",
+  count(*) FILTER (WHERE Sales_Cleaned IS NOT NULL AND _s IS NOT NULL AND
+    (Sales_Cleaned < lo - 1e-9 * greatest(1, abs(lo)) OR Sales_Cleaned > hi + 1e-9 * greatest(1, abs(hi))))
+    AS violations,
+  violations = 0 AS passed
+FROM b""")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from demandsmith.functions.columns import floor_at_zero
 from demandsmith.operators import smoothing
+from demandsmith.operators.cleaning import with_cleaned
+from demandsmith.operators.history import with_history
 from demandsmith.policy import DEFAULT_POLICY, Policy
 from demandsmith.session import ship_package
 
@@ -185,3 +187,31 @@ def baseline_forecast(cleaned: DataFrame, playbooks: DataFrame,
     points = flat_pts.unionByName(smooth)
     return with_bands(points, policy).select(
         "Date", "SKU", "Baseline_P10", "Baseline_P50", "Baseline_P90", "model_used")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_STATS_BODY = """
+SELECT SKU, max(Date) AS last_date, avg(Sales_Cleaned) AS mean,
+  avg(Sales_Cleaned) FILTER (WHERE Sales_Cleaned > 0) AS positive_mean,
+  stddev_pop(Sales_Cleaned) AS sd
+FROM cleaned GROUP BY SKU
+"""
+_STEPS = "CROSS JOIN (SELECT unnest(range(1, 13)) AS step) h"
+
+FORECAST_CALENDAR_SQL = with_history(f"""
+SELECT SKU, CAST(step AS INTEGER) AS step, CAST(last_date + CAST(7 * step AS INTEGER) AS DATE) AS Date
+FROM (SELECT SKU, max(Date) AS last_date FROM history GROUP BY SKU) s {_STEPS}""")
+FORECAST_MEAN_SQL = with_cleaned(f"""
+, s AS ({_STATS_BODY})
+SELECT SKU, CAST(last_date + CAST(7 * step AS INTEGER) AS DATE) AS Date, mean AS forecast FROM s {_STEPS}""")
+FORECAST_INTERMITTENT_SQL = with_cleaned(f"""
+, s AS ({_STATS_BODY})
+SELECT SKU, CAST(last_date + CAST(7 * step AS INTEGER) AS DATE) AS Date, 0.5 * coalesce(positive_mean, 0) AS forecast
+FROM s {_STEPS}""")
+FORECAST_BANDS_SQL = with_cleaned(f"""
+, s AS ({_STATS_BODY})
+SELECT SKU, CAST(last_date + CAST(7 * step AS INTEGER) AS DATE) AS Date,
+  greatest(mean - 1.28 * sd, 0) AS Baseline_P10, greatest(mean, 0) AS Baseline_P50,
+  greatest(mean + 1.28 * sd, 0) AS Baseline_P90
+FROM s {_STEPS}""")

@@ -167,3 +167,8 @@ QUALIFY row_number() OVER (PARTITION BY Site, SKU, Date
   ORDER BY Loaded_At DESC, Sales DESC NULLS LAST, Promo_Flag DESC NULLS LAST,
            Marketing_Spend DESC NULLS LAST) = 1
 """
+
+
+def with_history(sql: str) -> str:
+    """Reference SQL over the weekly history, available as ``history``."""
+    return f"WITH history AS ({WEEKLY_SALES_PANEL_SQL}) {sql}"

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandsmith.operators.history import with_history
+from demandsmith.sources.plan_files import with_plan
+
 CHECK_COLUMNS = ("check", "column", "violations", "passed")
 
 
@@ -78,3 +81,35 @@ def check_segments(playbooks: DataFrame, expectations: DataFrame) -> DataFrame:
     found = F.coalesce(F.col("_found"), F.lit(False))
     ok = found & F.coalesce(F.array_contains(F.col("allowed"), F.col("segment")), F.lit(False))
     return j.select("SKU", found.alias("found"), "segment", ok.alias("passed"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECK_NO_NULLS_SQL = with_history("""
+SELECT 'no_nulls' AS "check", c AS "column", v AS violations, v = 0 AS passed FROM (
+  SELECT 'Sales' AS c, count(*) FILTER (WHERE Sales IS NULL) AS v FROM history UNION ALL
+  SELECT 'Promo_Flag', count(*) FILTER (WHERE Promo_Flag IS NULL) FROM history UNION ALL
+  SELECT 'Marketing_Spend', count(*) FILTER (WHERE Marketing_Spend IS NULL) FROM history)""")
+CHECK_NON_NEGATIVE_SQL = with_history("""
+SELECT 'non_negative' AS "check", c AS "column", v AS violations, v = 0 AS passed FROM (
+  SELECT 'Sales' AS c, count(*) FILTER (WHERE Sales < 0) AS v FROM history UNION ALL
+  SELECT 'Marketing_Spend', count(*) FILTER (WHERE Marketing_Spend < 0) FROM history)""")
+CHECK_HORIZON_SQL = """
+SELECT 'horizon' AS "check", 'Date' AS "column", count(*) FILTER (WHERE d < 12) AS violations,
+  violations = 0 AS passed
+FROM (SELECT SKU, count(DISTINCT Date) AS d FROM saved_plan GROUP BY SKU)"""
+CHECK_VALUE_CLOSE_SQL = with_plan("""
+SELECT 'value_close' AS "check", 'Baseline_P50' AS "column",
+  count(*) FILTER (WHERE Baseline_P50 IS NULL OR abs(Baseline_P50 - 100.0) > 100.0 * 0.1) AS violations,
+  violations = 0 AS passed FROM plan""")
+PLAN_QUALITY_CHECKS_SQL = with_plan("""
+, cap AS (SELECT CAST(floor(0.8 * avg(t)) AS BIGINT) AS c FROM (SELECT sum(coalesce(Plan, 0)) AS t FROM plan GROUP BY Date))
+SELECT chk AS "check", col AS "column", v AS violations, v = 0 AS passed FROM (
+  SELECT 'no_nulls' AS chk, 'Constrained_Plan' AS col, count(*) FILTER (WHERE Constrained_Plan IS NULL) AS v FROM plan
+  UNION ALL SELECT 'no_nulls', 'Baseline_P50', count(*) FILTER (WHERE Baseline_P50 IS NULL) FROM plan
+  UNION ALL SELECT 'non_negative', 'Constrained_Plan', count(*) FILTER (WHERE Constrained_Plan < 0) FROM plan
+  UNION ALL SELECT 'non_negative', 'Baseline_P10', count(*) FILTER (WHERE Baseline_P10 < 0) FROM plan
+  UNION ALL SELECT 'horizon', 'Date', count(*) FILTER (WHERE d < 12)
+            FROM (SELECT SKU, count(DISTINCT Date) AS d FROM plan GROUP BY SKU)
+  UNION ALL SELECT 'sum_limit', 'Constrained_Plan', count(*) FILTER (WHERE t > (SELECT c FROM cap) * (1 + 1e-9))
+            FROM (SELECT Date, sum(Constrained_Plan) AS t FROM plan GROUP BY Date))""")

@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from demandsmith import schemas
 from demandsmith.functions.columns import whole_number_half_up
+from demandsmith.operators.history import WEEKLY_SALES_PANEL_SQL, with_history
+from demandsmith.sources.plan_files import PLAN_ROWS_SQL, SCAN_PLAN_FILE_SQL, with_plan
 
 
 def _non_empty_log(c: Column) -> Column:
@@ -270,3 +272,141 @@ def plan_grid(plan: DataFrame, dates: list) -> DataFrame:
     labels = [d.isoformat() if hasattr(d, "isoformat") else str(d) for d in dates]
     wide = stacked.groupBy("SKU", "series").pivot("_d", labels).agg(F.first("cell", ignorenulls=True))
     return wide.select("SKU", "series", *[F.coalesce(F.col(f"`{x}`"), F.lit("-")).alias(x) for x in labels])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LOGGED = "(Negotiation_Log IS NOT NULL AND Negotiation_Log <> '')"
+_PLAN_CAPACITY = ("(SELECT CAST(floor(0.8 * avg(t)) AS BIGINT) FROM "
+                  "(SELECT sum(coalesce(Plan, 0)) AS t FROM plan GROUP BY Date))")
+
+WEEKLY_PLAN_TOTALS_SQL = with_plan(
+    "SELECT Date, coalesce(sum(Constrained_Plan), 0) AS total FROM plan GROUP BY Date")
+TOTAL_VOLUME_SQL = with_plan("SELECT coalesce(sum(Constrained_Plan), 0.0) AS total_volume FROM plan")
+PLAN_MONITOR_REPORT_SQL = with_plan(f"""
+SELECT coalesce(sum(Constrained_Plan), 0.0) AS total_volume,
+  count(*) FILTER (WHERE {_LOGGED}) AS cut_rows,
+  coalesce(sum(Plan - Constrained_Plan), 0.0) AS cut_volume,
+  coalesce((SELECT list(SKU ORDER BY SKU) FROM (SELECT DISTINCT SKU FROM plan WHERE {_LOGGED})), [])
+    AS affected_skus
+FROM plan""")
+CUTS_SUMMARY_SQL = f"SELECT cut_rows, cut_volume, affected_skus FROM ({PLAN_MONITOR_REPORT_SQL})"
+COMPARE_BASELINE_TO_PLAN_SQL = with_plan("""
+SELECT SKU, b AS baseline_total, p AS plan_total, c AS constrained_total, p - b AS event_change, p - c AS cut_total
+FROM (SELECT SKU, coalesce(sum(Baseline_P50), 0) AS b, coalesce(sum(Plan), 0) AS p,
+             coalesce(sum(Constrained_Plan), 0) AS c FROM plan GROUP BY SKU)""")
+MONTHLY_PLAN_BY_SKU_SQL = with_plan("""
+SELECT SKU, strftime(Date, '%Y-%m') AS month, sum(coalesce(Baseline_P50, 0)) AS Baseline_P50,
+  sum(coalesce(Plan, 0)) AS Plan, sum(coalesce(Constrained_Plan, 0)) AS Constrained_Plan,
+  sum(coalesce(Upside, 0)) AS Upside
+FROM plan GROUP BY ALL""")
+CUT_DETAILS_SQL = with_plan(f"""
+SELECT Date, SKU, Plan, Constrained_Plan, Plan - Constrained_Plan AS Cut, Negotiation_Log
+FROM plan WHERE {_LOGGED}""")
+EXPLAIN_CUTS_SQL = with_plan(f"""
+SELECT p.Date, p.SKU, p.Plan - p.Constrained_Plan AS Cut, w.t AS week_plan_total,
+  {_PLAN_CAPACITY} AS capacity, p.Negotiation_Log
+FROM plan p JOIN (SELECT Date, sum(coalesce(Plan, 0)) AS t FROM plan GROUP BY Date) w USING (Date)
+WHERE {_LOGGED.replace('Negotiation_Log', 'p.Negotiation_Log')}""")
+TOP_PLANNED_SKUS_SQL = with_plan("""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, SKU) AS INTEGER) AS rank, SKU, total
+FROM (SELECT SKU, coalesce(sum(Constrained_Plan), 0) AS total FROM plan GROUP BY SKU)
+ORDER BY total DESC, SKU LIMIT 5""")
+TOP_CUT_SKUS_SQL = with_plan("""
+SELECT CAST(row_number() OVER (ORDER BY total_cut DESC, SKU) AS INTEGER) AS rank, SKU, total_cut
+FROM (SELECT SKU, coalesce(sum(Plan - Constrained_Plan), 0) AS total_cut FROM plan GROUP BY SKU)
+ORDER BY total_cut DESC, SKU LIMIT 3""")
+TOP_SELLING_SKUS_SQL = with_history("""
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, SKU) AS INTEGER) AS rank, SKU, total_sales
+FROM (SELECT SKU, CAST(sum(coalesce(Sales, 0)) AS BIGINT) AS total_sales FROM history
+      WHERE year(Date) = 2026 GROUP BY SKU)
+ORDER BY total_sales DESC, SKU LIMIT 1""")
+SKU_HISTORY_SQL = with_history("SELECT * FROM history WHERE SKU = 'SKU_000001'")
+FILTER_TRAILING_WEEKS_SQL = with_history(
+    "SELECT * FROM history WHERE Date > (SELECT max(Date) FROM history) - 84")
+WEEKLY_SALES_TOTALS_SQL = with_history("""
+SELECT Date, CAST(sum(coalesce(Sales, 0)) AS BIGINT) AS total_sales FROM history
+WHERE Date > (SELECT max(Date) FROM history) - 84 GROUP BY Date""")
+SERIES_KEY_POINTS_SQL = with_history("""
+, p AS (SELECT SKU, Date, Sales, count(*) OVER (PARTITION BY SKU) AS n, avg(Sales) OVER (PARTITION BY SKU) AS m
+        FROM history WHERE Sales IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY SKU ORDER BY Sales, Date) AS a,
+             row_number() OVER (PARTITION BY SKU ORDER BY Sales DESC, Date) AS b,
+             row_number() OVER (PARTITION BY SKU ORDER BY abs(Sales - m), Date) AS c FROM p)
+SELECT SKU, Date, Sales FROM r WHERE n <= 20 OR a = 1 OR b = 1 OR c = 1""")
+
+_TIMELINE = f"""
+WITH history AS ({WEEKLY_SALES_PANEL_SQL}), plan_file AS ({SCAN_PLAN_FILE_SQL}),
+timeline AS (
+  SELECT Date, SKU, Sales, Promo_Flag, Marketing_Spend, NULL::DOUBLE AS Baseline_P10, NULL::DOUBLE AS Baseline_P50,
+    NULL::DOUBLE AS Baseline_P90, NULL::DOUBLE AS Plan, NULL::DOUBLE AS Upside, NULL::DOUBLE AS Downside,
+    NULL::DOUBLE AS Constrained_Plan, NULL::VARCHAR AS Negotiation_Log, 0 AS src FROM history
+  UNION ALL
+  SELECT Date, SKU, NULL::BIGINT, NULL::INTEGER, NULL::BIGINT, Baseline_P10, Baseline_P50, Baseline_P90, Plan,
+    Upside, Downside, Constrained_Plan, Negotiation_Log, 1 FROM plan_file
+)
+"""
+_TL_COLS = ("Date, SKU, Sales, Promo_Flag, Marketing_Spend, Baseline_P10, Baseline_P50, Baseline_P90, "
+            "Plan, Upside, Downside, Constrained_Plan, Negotiation_Log")
+
+HISTORY_PLAN_TIMELINE_SQL = _TIMELINE + f"SELECT {_TL_COLS} FROM timeline"
+TIMELINE_HEAD_SQL = _TIMELINE + """
+SELECT CAST(row_number() OVER (ORDER BY Date, SKU, src, Plan, Constrained_Plan, Sales) AS INTEGER) AS pos,
+  Date, SKU, Sales, Plan, Constrained_Plan
+FROM timeline ORDER BY Date, SKU, src, Plan, Constrained_Plan, Sales LIMIT 500"""
+FILTER_SKU_OR_ALL_SQL = _TIMELINE + f"""
+SELECT {_TL_COLS} FROM timeline
+WHERE SKU = 'SKU_000005' OR NOT EXISTS (SELECT 1 FROM timeline WHERE SKU = 'SKU_000005')"""
+FILTER_YEAR_SQL = _TIMELINE + f"SELECT {_TL_COLS} FROM timeline WHERE year(Date) = 2026"
+_ANCHOR = "(SELECT coalesce(max(Date) FILTER (WHERE Sales IS NOT NULL), max(Date)) FROM timeline)"
+HISTORY_ANCHOR_SQL = _TIMELINE + f"SELECT {_ANCHOR} AS anchor"
+FILTER_LAST_MONTHS_SQL = _TIMELINE + f"""
+SELECT {_TL_COLS} FROM timeline
+WHERE Date >= CAST({_ANCHOR} - INTERVAL 6 MONTH AS DATE) AND Date <= {_ANCHOR}"""
+FILTER_NEXT_MONTHS_SQL = _TIMELINE + f"""
+SELECT {_TL_COLS} FROM timeline
+WHERE Date > {_ANCHOR} AND Date <= CAST({_ANCHOR} + INTERVAL 6 MONTH AS DATE)"""
+
+
+def _resample_sql(source: str, unit: str, step: str) -> str:
+    return f"""
+, src_rows AS ({source}),
+data AS (SELECT CAST(date_trunc('{unit}', Date) AS DATE) AS period, * FROM src_rows),
+spine AS (SELECT CAST(unnest(generate_series(min(period), max(period), INTERVAL {step})) AS DATE) AS period
+          FROM data HAVING count(*) > 0)
+SELECT s.period,
+  CAST(coalesce(sum(Sales), 0) AS BIGINT) AS Sales, CAST(coalesce(sum(Promo_Flag), 0) AS BIGINT) AS Promo_Flag,
+  CAST(coalesce(sum(Marketing_Spend), 0) AS BIGINT) AS Marketing_Spend,
+  coalesce(sum(Baseline_P10), 0.0) AS Baseline_P10, coalesce(sum(Baseline_P50), 0.0) AS Baseline_P50,
+  coalesce(sum(Baseline_P90), 0.0) AS Baseline_P90, coalesce(sum(Plan), 0.0) AS Plan,
+  coalesce(sum(Upside), 0.0) AS Upside, coalesce(sum(Downside), 0.0) AS Downside,
+  coalesce(sum(Constrained_Plan), 0.0) AS Constrained_Plan
+FROM spine s LEFT JOIN data d USING (period) GROUP BY s.period"""
+
+
+RESAMPLE_MONTHLY_SQL = _TIMELINE + _resample_sql("SELECT * FROM timeline", "month", "1 MONTH")
+RESAMPLE_QUARTERLY_SQL = _TIMELINE + _resample_sql("SELECT * FROM timeline", "quarter", "3 MONTH")
+DEFAULT_SERIES_SQL = (f"SELECT strftime(period, '%Y-%m-%d') AS label, CAST(Sales AS DOUBLE) AS value "
+                      f"FROM ({RESAMPLE_MONTHLY_SQL})")
+CHART_SERIES_SQL = _TIMELINE + """
+, kept AS (SELECT * FROM timeline
+           WHERE SKU = 'SKU_000001' OR NOT EXISTS (SELECT 1 FROM timeline WHERE SKU = 'SKU_000001')),
+anchor AS (SELECT coalesce(max(Date) FILTER (WHERE Sales IS NOT NULL), max(Date)) AS a FROM kept),
+ranged AS (SELECT kept.* FROM kept, anchor
+           WHERE Date >= CAST(a - INTERVAL 6 MONTH AS DATE) AND Date <= a)
+""" + _resample_sql("SELECT * FROM ranged", "month", "1 MONTH") + " ORDER BY period LIMIT 500"
+FILTER_SKU_CONTAINS_SQL = f"""
+SELECT Date, SKU, Baseline_P50, Plan, Constrained_Plan, Negotiation_Log FROM ({SCAN_PLAN_FILE_SQL})
+WHERE contains(lower(SKU), '00005')"""
+DASHBOARD_DATA_SQL = f"""
+WITH history AS ({WEEKLY_SALES_PANEL_SQL}), plan AS ({PLAN_ROWS_SQL})
+SELECT 'weekly_sales' AS section, strftime(Date, '%Y-%m-%d') AS label,
+  CAST(sum(coalesce(Sales, 0)) AS DOUBLE) AS value, NULL::INTEGER AS rank
+FROM history WHERE Date > (SELECT max(Date) FROM history) - 84 GROUP BY Date
+UNION ALL
+SELECT 'weekly_plan', strftime(Date, '%Y-%m-%d'), coalesce(sum(Constrained_Plan), 0), NULL FROM plan GROUP BY Date
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_skus', SKU, total, CAST(row_number() OVER (ORDER BY total DESC, SKU) AS INTEGER)
+  FROM (SELECT SKU, coalesce(sum(Constrained_Plan), 0) AS total FROM plan GROUP BY SKU)
+  ORDER BY total DESC, SKU LIMIT 5)"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandsmith.policy import DEFAULT_POLICY, Policy
+from demandsmith.sources.plan_files import with_plan
 
 ISO_DAY = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -119,3 +120,52 @@ def event_scenarios(baseline: DataFrame, dated_events: DataFrame | None,
     for p in parts[1:]:
         events = events.unionByName(p)
     return apply_events(with_off, event_factors(events, policy), policy).drop("offset")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_OFFSETS = """
+, pr AS (SELECT *, CAST(row_number() OVER (PARTITION BY SKU ORDER BY Date) - 1 AS INTEGER) AS "offset"
+         FROM plan),
+starts AS (SELECT SKU, min(Date) AS start FROM plan GROUP BY SKU),
+dated AS (
+  SELECT e.SKU, CAST(trunc(datediff('day', s.start, CAST(e.Date AS DATE)) / 7.0) AS INTEGER) AS "offset",
+         e.Uplift
+  FROM dated_events e JOIN starts s USING (SKU)
+  WHERE regexp_full_match(e.Date, '\\d{4}-\\d{2}-\\d{2}') AND try_cast(e.Date AS DATE) IS NOT NULL
+),
+by_offset AS (SELECT SKU, Week_Offset AS "offset", Uplift FROM offset_events)
+"""
+
+
+def _apply_sql(events: str, columns: str) -> str:
+    return with_plan(_OFFSETS + f"""
+, ev AS ({events}),
+f AS (SELECT SKU, "offset", product(1 + CASE WHEN Uplift > 0.5 THEN 0.5 ELSE Uplift END) AS fct,
+             CAST(count(*) AS INTEGER) AS n
+      FROM ev WHERE "offset" IS NOT NULL AND "offset" >= 0 AND Uplift IS NOT NULL GROUP BY SKU, "offset"),
+r AS (SELECT pr.*, f.fct, coalesce(f.n, 0) AS Events_Applied FROM pr LEFT JOIN f USING (SKU, "offset"))
+SELECT {columns},
+  CASE WHEN fct IS NULL THEN Baseline_P50 ELSE Baseline_P50 + Baseline_P50 * (fct - 1) END AS Plan,
+  CASE WHEN fct IS NULL THEN Baseline_P90 ELSE Baseline_P90 + 1.2 * Baseline_P50 * (fct - 1) END AS Upside,
+  CASE WHEN fct IS NULL THEN Baseline_P10 ELSE Baseline_P10 + 0.8 * Baseline_P50 * (fct - 1) END AS Downside,
+  Events_Applied
+FROM r""")
+
+
+APPLY_EVENT_UPLIFT_SQL = _apply_sql("SELECT * FROM by_offset", "Date, SKU")
+APPLY_EVENT_CALENDAR_SQL = _apply_sql("SELECT * FROM dated", "Date, SKU")
+EVENT_SCENARIOS_SQL = _apply_sql("SELECT * FROM by_offset UNION ALL SELECT * FROM dated",
+                                 "Date, SKU, Baseline_P10, Baseline_P50, Baseline_P90")
+INIT_SCENARIOS_SQL = with_plan(
+    "SELECT Date, SKU, Baseline_P50 AS Plan, Baseline_P90 AS Upside, Baseline_P10 AS Downside FROM plan")
+HORIZON_OFFSET_SQL = with_plan("""
+SELECT SKU, Date, CAST(row_number() OVER (PARTITION BY SKU ORDER BY Date) - 1 AS INTEGER) AS "offset"
+FROM (SELECT DISTINCT SKU, Date FROM plan)""")
+CAP_UPLIFT_SQL = """
+SELECT 'dated' AS source, Event_Id, SKU, Uplift, CASE WHEN Uplift > 0.5 THEN 0.5 ELSE Uplift END AS Capped_Uplift,
+  coalesce(Uplift > 0.5, false) AS Was_Capped FROM dated_events
+UNION ALL
+SELECT 'offset', Event_Id, SKU, Uplift, CASE WHEN Uplift > 0.5 THEN 0.5 ELSE Uplift END,
+  coalesce(Uplift > 0.5, false) FROM offset_events
+"""

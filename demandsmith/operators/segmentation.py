@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandsmith.operators.cleaning import with_cleaned
 from demandsmith.policy import DEFAULT_POLICY, Policy
+from demandsmith.sources.segments import SCAN_SEGMENT_OVERRIDES_SQL
 
 # Segment labels and the model family and features each one plans with.
 STABLE = "stable_seasonal"
@@ -102,3 +104,61 @@ def sku_playbooks(metrics: DataFrame, supplied: DataFrame, strategic: DataFrame,
     return flag_strategic(out, strategic).select(
         "SKU", "segment", "is_strategic", "model_family", "features",
         "mean_sales", "std_sales", "zero_proportion", "cv", "source")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FAMILY = ("CASE WHEN {s} = 'stable_seasonal' THEN 'ETS' WHEN {s} = 'intermittent' THEN 'Croston' "
+           "ELSE 'Regression' END")
+_FEATURES = "CASE WHEN {s} = 'promo_sensitive' THEN ['Promo_Flag', 'Season'] ELSE ['Season'] END"
+
+_METRICS_BODY = """
+SELECT SKU, avg(Sales_Cleaned) AS mean_sales, stddev_samp(Sales_Cleaned) AS std_sales,
+  count(*) FILTER (WHERE Sales_Cleaned = 0) / count(*) AS zero_proportion,
+  CASE WHEN avg(Sales_Cleaned) <> 0 THEN stddev_samp(Sales_Cleaned) / avg(Sales_Cleaned) END AS cv
+FROM cleaned GROUP BY SKU
+"""
+
+_SEGMENT_RULE = ("CASE WHEN zero_proportion > 0.5 THEN 'intermittent' WHEN cv < 0.3 THEN 'stable_seasonal' "
+                 "ELSE 'promo_sensitive' END")
+
+
+_with_cleaned, _SCAN = with_cleaned, SCAN_SEGMENT_OVERRIDES_SQL
+
+SKU_METRICS_SQL = _with_cleaned(_METRICS_BODY)
+CLASSIFY_SEGMENTS_SQL = _with_cleaned(
+    f", m AS ({_METRICS_BODY}) SELECT SKU, {_SEGMENT_RULE} AS segment, zero_proportion, cv FROM m")
+ASSIGN_PLAYBOOKS_SQL = f"""
+WITH o AS ({_SCAN})
+SELECT o.SKU, o.segment, o.SKU IN (SELECT SKU FROM strategic_skus) AS is_strategic,
+  {_FAMILY.format(s='o.segment')} AS model_family, {_FEATURES.format(s='o.segment')} AS features
+FROM o WHERE o.segment IS NOT NULL
+"""
+SKU_PLAYBOOKS_BODY = f"""
+, m AS ({_METRICS_BODY}), o AS (SELECT SKU, segment FROM ({_SCAN}) WHERE segment IS NOT NULL),
+pb AS (SELECT m.*, coalesce(o.segment, {_SEGMENT_RULE}) AS seg,
+              CASE WHEN o.segment IS NOT NULL THEN 'supplied' ELSE 'computed' END AS source
+       FROM m LEFT JOIN o USING (SKU))
+"""
+SKU_PLAYBOOKS_SQL = _with_cleaned(SKU_PLAYBOOKS_BODY + f"""
+SELECT SKU, seg AS segment, SKU IN (SELECT SKU FROM strategic_skus) AS is_strategic,
+  {_FAMILY.format(s='seg')} AS model_family, {_FEATURES.format(s='seg')} AS features,
+  mean_sales, std_sales, zero_proportion, cv, source
+FROM pb""")
+SEGMENT_VOLUME_MIX_SQL = _with_cleaned(SKU_PLAYBOOKS_BODY + """
+, v AS (SELECT SKU, sum(coalesce(Sales, 0)) AS v FROM history GROUP BY SKU),
+per AS (SELECT seg AS segment, count(*) AS sku_count, CAST(coalesce(sum(v.v), 0) AS BIGINT) AS total_sales
+        FROM pb LEFT JOIN v USING (SKU) GROUP BY seg)
+SELECT segment, sku_count, total_sales,
+  CASE WHEN (SELECT sum(total_sales) FROM per) <> 0
+       THEN total_sales / (SELECT sum(total_sales) FROM per) END AS share
+FROM per""")
+CHECK_SEGMENTS_SQL = _with_cleaned(SKU_PLAYBOOKS_BODY + """
+, e AS (SELECT * FROM (VALUES ('SKU_000001', ['stable_seasonal', 'promo_sensitive']),
+                              ('SKU_000005', ['stable_seasonal', 'promo_sensitive']),
+                              ('SKU_999999', ['intermittent'])) t(SKU, allowed))
+SELECT e.SKU, pb.SKU IS NOT NULL AS found, pb.seg AS segment,
+  coalesce(pb.SKU IS NOT NULL AND list_contains(e.allowed, pb.seg), false) AS passed
+FROM e LEFT JOIN pb USING (SKU)""")
+FLAG_STRATEGIC_SQL = _with_cleaned(
+    "SELECT DISTINCT SKU, SKU IN (SELECT SKU FROM strategic_skus) AS is_strategic FROM history")

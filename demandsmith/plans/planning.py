@@ -44,6 +44,30 @@ def mean_model_plan(hist: DataFrame, strategic: DataFrame, policy: Policy = DEFA
                        "Plan", "Upside", "Downside", "Constrained_Plan", "Negotiation_Log")
 
 
+# Reference SQL (DuckDB): the mean-model plan cut to capacity derived from history.
+CAPACITY_PLAN_MEAN_MODEL_SQL = cleaning.with_cleaned("""
+, s AS (SELECT SKU, max(Date) AS last_date, avg(Sales_Cleaned) AS p, stddev_pop(Sales_Cleaned) AS sd
+        FROM cleaned GROUP BY SKU),
+f AS (SELECT CAST(last_date + CAST(7 * step AS INTEGER) AS DATE) AS Date, SKU, greatest(p - 1.28 * sd, 0) AS Baseline_P10,
+             greatest(p, 0) AS Baseline_P50, greatest(p + 1.28 * sd, 0) AS Baseline_P90
+      FROM s CROSS JOIN (SELECT unnest(range(1, 13)) AS step)),
+cap AS (SELECT CAST(floor(0.8 * avg(t)) AS BIGINT) AS c
+        FROM (SELECT sum(coalesce(Sales, 0)) AS t FROM history GROUP BY Date)),
+r AS (SELECT f.*, SKU IN (SELECT SKU FROM strategic_skus) AS st,
+        coalesce(sum(greatest(coalesce(Baseline_P50, 0), 0)) OVER (PARTITION BY Date
+          ORDER BY SKU IN (SELECT SKU FROM strategic_skus), Baseline_P50 DESC NULLS LAST, SKU
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+        sum(coalesce(Baseline_P50, 0)) OVER (PARTITION BY Date) AS total
+      FROM f),
+c AS (SELECT r.*, CASE WHEN Baseline_P50 > 0 THEN least(Baseline_P50,
+        greatest(0, total - (SELECT c FROM cap) - before)) ELSE 0 END AS cut FROM r)
+SELECT Date, SKU, Baseline_P10, Baseline_P50, Baseline_P90, Baseline_P50 AS Plan, Baseline_P90 AS Upside,
+  Baseline_P10 AS Downside, Baseline_P50 - cut AS Constrained_Plan,
+  CASE WHEN cut > 1e-9 THEN 'Cut ' || CAST(CAST(round_even(cut, 0) AS BIGINT) AS VARCHAR) || ' due to capacity limit'
+       ELSE '' END AS Negotiation_Log
+FROM c""")
+
+
 @dataclass(frozen=True)
 class PlanningRun:
     """Where a planning run wrote its tables, and its total constrained volume."""

@@ -66,3 +66,31 @@ def read_plan_csv(spark: SparkSession, folder: str) -> DataFrame:
 def write_plan_table(plan: DataFrame, folder: str) -> None:
     """Overwrite ``folder`` with the plan as Parquet, for later jobs."""
     plan.write.mode("overwrite").parquet(folder)
+
+
+# Reference SQL (DuckDB): the saved plan with NaN and infinities as null, repeats kept.
+SANITIZE_NON_FINITE_SQL = """
+SELECT Date, SKU,
+  CASE WHEN isfinite(Baseline_P10) THEN Baseline_P10 END AS Baseline_P10,
+  CASE WHEN isfinite(Baseline_P50) THEN Baseline_P50 END AS Baseline_P50,
+  CASE WHEN isfinite(Baseline_P90) THEN Baseline_P90 END AS Baseline_P90,
+  CASE WHEN isfinite(Plan) THEN Plan END AS Plan,
+  CASE WHEN isfinite(Upside) THEN Upside END AS Upside,
+  CASE WHEN isfinite(Downside) THEN Downside END AS Downside,
+  CASE WHEN isfinite(Constrained_Plan) THEN Constrained_Plan END AS Constrained_Plan,
+  Negotiation_Log
+FROM saved_plan
+"""
+
+# Reference SQL (DuckDB): the plan as reports read it, '' for a missing log.
+SCAN_PLAN_FILE_SQL = f"""
+SELECT * REPLACE (coalesce(Negotiation_Log, '') AS Negotiation_Log) FROM ({SANITIZE_NON_FINITE_SQL})
+"""
+
+# Reference SQL (DuckDB): distinct plan rows, as a CTE body named ``plan``.
+PLAN_ROWS_SQL = f"SELECT DISTINCT * FROM ({SANITIZE_NON_FINITE_SQL})"
+
+
+def with_plan(sql: str) -> str:
+    """Reference SQL over the distinct plan rows, available as ``plan``."""
+    return f"WITH plan AS ({PLAN_ROWS_SQL}) {sql}"

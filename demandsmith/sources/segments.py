@@ -86,3 +86,22 @@ def write_segmentation(playbooks: DataFrame, folder: str) -> None:
 
 def read_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.SEGMENT_OVERRIDES).options(**SEGMENTATION_CSV_OPTIONS).csv(folder)
+
+
+# Reference SQL (DuckDB): override text parsed as JSON after turning single
+# quotes and Python booleans into JSON; complete objects only.
+_PARSED_SQL = r"""
+SELECT SKU, j FROM (
+  SELECT SKU, regexp_replace(regexp_replace(replace(trim(Segment), '''', '"'),
+           '(:\s*)True\b', '\1true', 'g'), '(:\s*)False\b', '\1false', 'g') AS j
+  FROM segment_overrides WHERE Segment IS NOT NULL)
+WHERE starts_with(j, '{') AND ends_with(j, '}') AND json_valid(j)
+"""
+
+SCAN_SEGMENT_OVERRIDES_SQL = f"""
+SELECT SKU, json_extract_string(j, '$.segment') AS segment,
+  CAST(json_extract(j, '$.is_strategic') AS BOOLEAN) AS is_strategic,
+  json_extract_string(j, '$.model_family') AS model_family,
+  CAST(json_extract(j, '$.features') AS VARCHAR[]) AS features
+FROM ({_PARSED_SQL})
+"""
