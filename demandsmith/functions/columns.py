@@ -25,9 +25,14 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+# White space trimmed from product codes: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+SKU_WHITESPACE = " \t\n\r\f\x0b"
+
+
 def normalize_sku(c: Column | str) -> Column:
     """Product codes trimmed of surrounding white space and upper-cased."""
-    return F.upper(F.regexp_replace(col_of(c), r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(col_of(c), F.lit(SKU_WHITESPACE)))
 
 
 def season_of(date_col: Column | str) -> Column:

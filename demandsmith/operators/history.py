@@ -39,10 +39,9 @@ def quarantined_reports(site_sales: DataFrame) -> DataFrame:
 
 def valid_reports(site_sales: DataFrame) -> DataFrame:
     """Reports with a Date and a non-blank SKU, the SKU trimmed and upper-cased."""
-    sku = normalize_sku("SKU")
-    return (site_sales
-            .where(F.col("Date").isNotNull() & F.col("SKU").isNotNull() & (sku != ""))
-            .withColumn("SKU", sku)
+    return (site_sales.where(F.col("Date").isNotNull() & F.col("SKU").isNotNull())
+            .withColumn("SKU", normalize_sku("SKU"))
+            .where(F.col("SKU") != "")
             .select(*REPORT_COLUMNS))
 
 
@@ -131,10 +130,10 @@ def weekly_sales_panel(site_sales: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the weekly history, over the raw ``site_sales`` table.
 WEEKLY_SALES_PANEL_SQL = r"""
 WITH valid AS (
-  SELECT Site, upper(regexp_replace(SKU, '^\s+|\s+$', '', 'g')) AS SKU, Date, Sales,
+  SELECT Site, upper(trim(SKU, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS SKU, Date, Sales,
          Promo_Flag, Marketing_Spend, Loaded_At
   FROM site_sales
-  WHERE Date IS NOT NULL AND SKU IS NOT NULL AND regexp_replace(SKU, '^\s+|\s+$', '', 'g') <> ''
+  WHERE Date IS NOT NULL AND SKU IS NOT NULL AND trim(SKU, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> ''
 ), dedup AS (SELECT DISTINCT * FROM valid),
 cur AS (SELECT * FROM dedup QUALIFY Loaded_At = max(Loaded_At) OVER (PARTITION BY Site, SKU, Date)),
 weeks AS (
@@ -157,10 +156,10 @@ FROM skus k CROSS JOIN weeks w LEFT JOIN agg a ON a.SKU = k.SKU AND a.Date = w.D
 # Reference SQL (DuckDB) for the table of current reports.
 UPSERT_SITE_REPORTS_SQL = r"""
 WITH valid AS (
-  SELECT Site, upper(regexp_replace(SKU, '^\s+|\s+$', '', 'g')) AS SKU, Date, Sales,
+  SELECT Site, upper(trim(SKU, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS SKU, Date, Sales,
          Promo_Flag, Marketing_Spend, Loaded_At
   FROM site_sales
-  WHERE Date IS NOT NULL AND SKU IS NOT NULL AND regexp_replace(SKU, '^\s+|\s+$', '', 'g') <> ''
+  WHERE Date IS NOT NULL AND SKU IS NOT NULL AND trim(SKU, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) <> ''
 )
 SELECT Site, SKU, Date, Sales, Promo_Flag, Marketing_Spend, Loaded_At FROM valid
 QUALIFY row_number() OVER (PARTITION BY Site, SKU, Date
