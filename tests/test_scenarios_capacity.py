@@ -132,3 +132,25 @@ def test_manual_cuts(spark):
     assert got["B"].Constrained_Plan == 38.0 and got["B"].Requests_Applied == 2
     assert got["B"].Negotiation_Log == " Cut 6.0 by Agent. Cut 6.0 by Agent."
     assert (got["C"].Constrained_Plan, got["C"].Negotiation_Log, got["C"].Requests_Applied) == (10.0, "", 0)
+
+
+def test_ranking_spans_partitions_within_a_week(spark):
+    rnd = random.Random(5)
+    weeks = mondays("2025-01-06", 2)
+    rows = [(w, f"S{i:03d}", float(rnd.choice([0, 7, 7, rnd.randint(1, 900)]))) for w in weeks for i in range(400)]
+    strategic = {"S003", "S150"}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        plan = capacity.flag_strategic(_plan(spark, rows), _strategic(spark, strategic))
+        ranked = capacity.ranked_within_week(plan).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for w in weeks:
+        week = sorted((r for r in ranked if r.Date == w), key=lambda r: r.priority)
+        assert [r.priority for r in week] == list(range(1, 401))
+        expect = sorted(week, key=lambda r: (r.SKU in strategic, -r.Plan, r.SKU))
+        assert [r.SKU for r in week] == [r.SKU for r in expect]
+        running = 0.0
+        for r in week:
+            assert r.before == pytest.approx(running)
+            running += max(r.Plan, 0.0)
