@@ -1,18 +1,26 @@
 """A stored table of current site reports, merged batch by batch.
 
-Each merge writes a new version folder; a version is current once Spark
-has committed it (its ``_SUCCESS`` marker exists), so a stop during a merge
-leaves the previous version current. Merging is ``max`` over a struct per
-(Site, SKU, Date), which is associative, commutative and idempotent: any
-batch order and repeated batches give the same table.
+The table is partitioned by week. A merge reads only the weeks its batch
+touches, keeps per (Site, SKU, Date) the latest report (``max`` over a
+struct, which is associative, commutative and idempotent), stages the result
+and overwrites just those week partitions. Merging batches in any order, or
+the same batch twice, gives the same table, and a merge stopped half way is
+repaired by running it again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from demandsmith import schemas
 from demandsmith.operators.history import REPORT_COLUMNS, latest_report_per_key
 
+_REPORTS = T.StructType([f for f in schemas.SITE_SALES.fields if f.name in REPORT_COLUMNS])
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -20,16 +28,9 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p, jvm = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
 
 
 class ReportsTable:
@@ -38,25 +39,25 @@ class ReportsTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def current_version(self) -> int | None:
-        v = committed_versions(self.spark, self.root)
-        return v[-1] if v else None
+        self.table_path = f"{self.root}/reports"
 
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            from demandsmith.schemas import SITE_SALES
-            return self.spark.createDataFrame([], SITE_SALES).select(*REPORT_COLUMNS)
-        return self.spark.read.parquet(f"{self.root}/v={v:08d}").select(*REPORT_COLUMNS)
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merges a batch of valid reports; returns the new version number."""
-        v = self.current_version()
-        merged = batch.select(*REPORT_COLUMNS)
-        if v is not None:
-            merged = self.read().unionByName(merged)
-        new = 0 if v is None else v + 1
-        latest_report_per_key(merged).select(*REPORT_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{self.root}/v={new:08d}")
-        return new
+        if not path_exists(self.spark, self.table_path):
+            return self.spark.createDataFrame([], _REPORTS).select(*REPORT_COLUMNS)
+        return self.spark.read.schema(_REPORTS).parquet(self.table_path).select(*REPORT_COLUMNS)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merges a batch of valid reports into the weeks it touches."""
+        batch = batch.select(*REPORT_COLUMNS)
+        # The weeks of one batch are bounded by the span of weeks.
+        weeks = [r[0] for r in batch.select("Date").distinct().collect()]
+        if not weeks:
+            return
+        merged = batch
+        if path_exists(self.spark, self.table_path):
+            merged = self.read().where(F.col("Date").isin(weeks)).unionByName(batch)
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        latest_report_per_key(merged).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(_REPORTS).parquet(staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("Date").parquet(self.table_path))
