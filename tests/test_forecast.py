@@ -131,3 +131,24 @@ def test_baseline_dispatches_by_family(spark):
     rows = forecast.baseline_forecast(cleaned, books).collect()
     assert all(r.Baseline_P10 <= r.Baseline_P50 <= r.Baseline_P90 for r in rows)
     assert len(rows) == 5 * 12
+
+
+def test_approximate_quartiles_meet_rank_bound(spark):
+    import math
+
+    from conftest import data_dir
+    from demandsmith import jobs
+
+    folder = data_dir("sf0.01")
+    approx = {r.SKU: r for r in jobs.approx_describe_by_sku(spark, folder).collect()}
+    values = {}
+    for r in jobs.clip_outliers(spark, folder).where("Sales_Cleaned IS NOT NULL").collect():
+        values.setdefault(r.SKU, []).append(r.Sales_Cleaned)
+    for sku, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        row = approx[sku]
+        assert row["count"] == n
+        for q, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= math.ceil(0.01 * n)
