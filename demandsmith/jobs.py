@@ -347,6 +347,17 @@ def apply_manual_cuts(spark, tables_dir):
         "Date", "SKU", "Plan", "Constrained_Plan", "Negotiation_Log", "Requests_Applied")
 
 
+def manual_then_capacity_plan(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    """Planners' manual cuts, then the greedy capacity pass on the remaining volume.
+
+    Capacity is taken from the plan's weekly totals as in ``allocate_capacity``.
+    """
+    plan = _plan_rows(spark, tables_dir)
+    cap = capacity.capacity_from_plan(plan, policy)
+    return capacity.manual_then_capacity(plan, tables.cut_requests(spark, tables_dir),
+                                         tables.strategic_skus(spark, tables_dir), cap, policy)
+
+
 def cut_details(spark, tables_dir):
     return reports.cut_details(_plan_rows(spark, tables_dir))
 

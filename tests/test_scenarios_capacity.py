@@ -154,3 +154,18 @@ def test_ranking_spans_partitions_within_a_week(spark):
         for r in week:
             assert r.before == pytest.approx(running)
             running += max(r.Plan, 0.0)
+
+
+def test_manual_cuts_then_capacity(spark):
+    w = d("2026-01-05")
+    plan = _plan(spark, [(w, "A", 300.0), (w, "B", 200.0), (w, "S", 100.0)])
+    req = spark.createDataFrame([(1, "A", w, 250.0, None), (2, "S", w, 10.0, None)],
+                                "Request_Id long, SKU string, Date date, Amount double, Requested_At timestamp")
+    out = capacity.manual_then_capacity(plan, req, _strategic(spark, ["S"]), F.lit(200).cast("long"))
+    got = {r.SKU: r for r in out.collect()}
+    # After manual cuts: A 50, B 200, S 90 (340); 140 more come off B first.
+    assert [got[k].Constrained_Plan for k in "ABS"] == [50.0, 60.0, 90.0]
+    assert got["A"].Negotiation_Log == " Cut 250.0 by Agent."
+    assert got["B"].Negotiation_Log == "Cut 140 due to capacity limit"
+    assert got["S"].Negotiation_Log == " Cut 10.0 by Agent." and got["S"].Capacity_Cut == 0.0
+    assert got["A"].Plan == 300.0
