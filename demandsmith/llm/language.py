@@ -48,7 +48,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 5:
         splits = np.arange(2 ** max(0, languages - 1) - 1)
         rows = [np.ones(len(splits)), *(np.where(splits >> k & 1, 1, -1) for k in range(languages - 1))]
-        return np.array(rows[:languages], np.float32).reshape(languages, -1)
+        return np.array(rows[:languages], np.float32).reshape(languages, len(splits))
     draw = np.random.default_rng(7)
     width = int(np.ceil(10 * np.log2(languages)))
 
