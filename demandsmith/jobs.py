@@ -8,15 +8,17 @@ under the session's shared output root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandsmith import schemas
-from demandsmith.operators import capacity, cleaning, forecast, history, quality, reports, scenarios, segmentation
+from demandsmith.operators import capacity, cleaning, forecast, history, plan_review, quality, reports, scenarios, segmentation
 from demandsmith.plans import charts, planning
 from demandsmith.policy import DEFAULT_POLICY, Policy
 from demandsmith.session import fresh_folder
-from demandsmith.sources import export, plan_files, segments, tables
+from demandsmith.sources import export, plan_files, sales_files, segments, tables
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -25,6 +27,13 @@ def _history(spark, d):
     return history.weekly_sales_panel(tables.site_sales(spark, d))
 
 
+def _stored_history(spark, d):
+    """The history written once, for jobs that read it several times."""
+    out = fresh_folder(spark, "history")
+    _history(spark, d).write.parquet(out)
+    return spark.read.schema(schemas.HISTORY).parquet(out)
+
+
 def _plan_rows(spark, d):
     return plan_files.plan_rows(tables.saved_plan(spark, d))
 
@@ -33,9 +42,13 @@ def _cleaned(spark, d, policy=DEFAULT_POLICY):
     return cleaning.clip_outliers(_history(spark, d), policy)
 
 
+def _site_reports(spark, d):
+    return history.latest_report_per_key(history.valid_reports(tables.site_sales(spark, d)))
+
+
 def _timeline(spark, d):
     return reports.history_plan_timeline(
-        _history(spark, d), plan_files.scan_plan_file(tables.saved_plan(spark, d)))
+        _stored_history(spark, d), plan_files.scan_plan_file(tables.saved_plan(spark, d)))
 
 
 def _playbooks(spark, d, policy=DEFAULT_POLICY):
@@ -264,7 +277,7 @@ def forecast_seasonal(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
 
 
 def baseline_forecast(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
-    hist = _history(spark, tables_dir)
+    hist = _stored_history(spark, tables_dir)
     books = planning.playbooks_for(hist, tables.segment_overrides(spark, tables_dir),
                                    tables.strategic_skus(spark, tables_dir), policy)
     return forecast.baseline_forecast(cleaning.clip_outliers(hist, policy), books, policy)
@@ -374,7 +387,7 @@ def capacity_plan_mean_model(spark, tables_dir, out_dir: str | None = None,
     Overwrites the plan table under ``out_dir`` and returns it as stored.
     """
     out = out_dir or fresh_folder(spark, "mean_model_plan")
-    hist = _history(spark, tables_dir)
+    hist = _stored_history(spark, tables_dir)
     plan = planning.mean_model_plan(hist, tables.strategic_skus(spark, tables_dir), policy)
     plan_files.write_plan_table(plan, out)
     return spark.read.parquet(out)
@@ -524,14 +537,89 @@ def dashboard_data(spark, tables_dir):
     return charts.dashboard_data(_history(spark, tables_dir), _plan_rows(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- reviews of plans and models
+
+def load_sales_csv(spark, folder: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY):
+    """Sales history from delimited text, cleaned; lines that do not fit are written to a quarantine."""
+    rows, bad = sales_files.read_sales_csv(spark, folder)
+    bad.write.mode("overwrite").parquet(f"{out_dir or fresh_folder(spark, 'sales_csv')}/quarantine")
+    return cleaning.clip_outliers(rows, policy).select("Date", "SKU", "Sales", "Promo_Flag", "Marketing_Spend", "Sales_Cleaned")
+
+
+def compare_plan_versions(spark, tables_dir):
+    return plan_review.compare_plan_versions(tables.read_table(spark, tables_dir, "plan_versions"))
+
+
+def plan_accuracy(spark, tables_dir):
+    return plan_review.plan_accuracy(tables.read_table(spark, tables_dir, "plan_versions"), _history(spark, tables_dir))
+
+
+def plan_by_site(spark, tables_dir):
+    return plan_review.plan_by_site(_plan_rows(spark, tables_dir), _site_reports(spark, tables_dir))
+
+
+def scenario_stress_test(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    plan = _plan_rows(spark, tables_dir)
+    return plan_review.scenario_stress_test(plan, tables.strategic_skus(spark, tables_dir), capacity.capacity_from_plan(plan, policy), policy)
+
+
+def single_week_capacity_check(spark, tables_dir, week: str = "2027-01-18", policy: Policy = DEFAULT_POLICY):
+    plan = _plan_rows(spark, tables_dir)
+    return plan_review.single_week_capacity_check(plan, week, capacity.capacity_from_plan(plan, policy))
+
+
+def merge_segment_overrides(spark, tables_dir, out_dir: str | None = None, batches: int = 1):
+    """Merges the override log, in ``batches`` loads, into a table of each SKU's current override; unreadable rows go to a quarantine."""
+    out = out_dir or fresh_folder(spark, "current_overrides")
+    log = tables.read_table(spark, tables_dir, "override_log")
+    segments.unreadable_segment_overrides(log).write.mode("overwrite").parquet(f"{out}/quarantine")
+    current = None
+    for i in range(batches):
+        batch = plan_review.current_overrides(log.where(F.pmod(F.hash("Override_Id"), F.lit(batches)) == i))
+        merged = batch if current is None else plan_review.latest_overrides(current.union(batch))
+        merged.write.mode("overwrite").parquet(f"{out}/merge={i}")
+        current = spark.read.schema(merged.schema).parquet(f"{out}/merge={i}")
+    return current
+
+
+def forecast_model_comparison(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    hist = _stored_history(spark, tables_dir)
+    books = planning.playbooks_for(hist, tables.segment_overrides(spark, tables_dir), tables.strategic_skus(spark, tables_dir), policy)
+    return forecast.model_comparison(cleaning.clip_outliers(hist, policy), books, policy)
+
+
+def forecast_promo_season(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    return forecast.promotion_season_forecast(cleaning.clip_outliers(_stored_history(spark, tables_dir), policy), policy)
+
+
+def forecast_backtest(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    """Forecasts the last horizon of sales from what was known before it, and measures the error."""
+    hist = _stored_history(spark, tables_dir)
+    cutoff = F.date_sub(hist.agg(F.max("Date")).scalar(), 7 * policy.horizon)
+    known = hist.where(F.col("Date") <= cutoff)
+    books = planning.playbooks_for(known, tables.segment_overrides(spark, tables_dir), tables.strategic_skus(spark, tables_dir), policy)
+    out = fresh_folder(spark, "backtest")
+    forecast.baseline_forecast(cleaning.clip_outliers(known, policy), books, policy).write.parquet(out)
+    return forecast.backtest(spark.read.parquet(out), hist, known.select("SKU").distinct())
+
+
+# Charts that planners look at: what comes next, a past year, an overlap of two ranges, and one SKU as it is.
+CHART_REQUESTS = [
+    charts.ChartRequest("next", "SKU_000001", next_months=6, grain="month"),
+    charts.ChartRequest("year", year=2026, grain="quarter"),
+    charts.ChartRequest("both", year=2025, last_months=14, grain="month"),
+    charts.ChartRequest("plain", "SKU_000005"),
+]
+
+
+def chart_requests(spark, tables_dir, requests: list[charts.ChartRequest] = CHART_REQUESTS):
+    timeline = _timeline(spark, tables_dir)
+    found = [charts.requested_series(timeline, r) for r in requests]
+    return reduce(DataFrame.unionByName, found)
+
+
 def adhoc_sql(spark, tables_dir, query: str | None = None):
     from demandsmith.plans.adhoc import AnalystViews, DEFAULT_QUESTION
 
     views = AnalystViews.register(spark, tables_dir)
     return views.sql(query or DEFAULT_QUESTION)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {
-    "DataFrame", "SparkSession", "F", "schemas", "capacity", "cleaning", "forecast", "history",
-    "quality", "reports", "scenarios", "segmentation", "charts", "planning", "Policy",
-    "DEFAULT_POLICY", "fresh_folder", "export", "plan_files", "segments", "tables", "annotations"}]

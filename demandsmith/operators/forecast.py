@@ -20,6 +20,7 @@ from demandsmith.functions.columns import floor_at_zero
 from demandsmith.operators import smoothing
 from demandsmith.operators.cleaning import with_cleaned
 from demandsmith.operators.history import with_history
+from demandsmith.functions.columns import season_of
 from demandsmith.policy import DEFAULT_POLICY, Policy
 from demandsmith.session import ship_package
 
@@ -80,6 +81,8 @@ def series_arrays(cleaned: DataFrame) -> DataFrame:
                     F.transform("_pts", lambda s: s["Sales_Cleaned"]).alias("y")))
 
 
+#: Series fitted at once; each holds a state for every pair of parameters tried.
+FIT_SERIES = 256
 _FIT_SCHEMA = "SKU string, last_date date, model_used string, step int, forecast double, p1 double, p2 double"
 
 
@@ -90,8 +93,9 @@ def _fit_batches(model: str, horizon: int, season: int):
                 continue
             ys = [np.asarray(v, dtype=float) if v is not None else np.zeros(0) for v in pdf["y"]]
             lengths = np.array([len(v) for v in ys])
-            for n in np.unique(lengths):
-                idx = np.flatnonzero(lengths == n)
+            same = [np.flatnonzero(lengths == n) for n in np.unique(lengths)]
+            for idx in (x[k:k + FIT_SERIES] for x in same for k in range(0, len(x), FIT_SERIES)):
+                n = lengths[idx[0]]
                 y = np.vstack([ys[i] for i in idx]) if n else np.zeros((len(idx), 0))
                 if model == HOLT:
                     fc, p1, p2 = smoothing.fit_trend(y, horizon)
@@ -151,13 +155,12 @@ def forecast_bands(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return with_bands(pts, policy).select("SKU", "Date", "Baseline_P10", "Baseline_P50", "Baseline_P90")
 
 
-def baseline_forecast(cleaned: DataFrame, playbooks: DataFrame,
-                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """P10/P50/P90 for every SKU of ``playbooks`` from the model its family names.
+def chosen_models(cleaned: DataFrame, playbooks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Forecast statistics of every SKU of ``playbooks`` and, as ``kind``, the model its family names.
 
     ETS uses the seasonal model from two full seasons of rows, the trend model
     below that, and the mean below two values; Croston uses the intermittent
-    flat forecast; any other family uses the mean. Only ETS SKUs enter Python.
+    flat forecast; any other family uses the mean.
     """
     stats = forecast_stats(cleaned).join(
         playbooks.select("SKU", "model_family"), "SKU", "inner")
@@ -168,7 +171,13 @@ def baseline_forecast(cleaned: DataFrame, playbooks: DataFrame,
             .when(ets, F.lit(HOLT))
             .when(fam == F.lit("Croston"), F.lit(INTERMITTENT))
             .otherwise(F.lit(MEAN)))
-    stats = stats.withColumn("kind", kind)
+    return stats.withColumn("kind", kind)
+
+
+def baseline_forecast(cleaned: DataFrame, playbooks: DataFrame,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """P10/P50/P90 for every SKU of ``playbooks`` from its chosen model. Only ETS SKUs enter Python."""
+    stats = chosen_models(cleaned, playbooks, policy)
     sd = stats.select("SKU", "sd")
 
     flat = stats.where(F.col("kind").isin(MEAN, INTERMITTENT))
@@ -189,6 +198,47 @@ def baseline_forecast(cleaned: DataFrame, playbooks: DataFrame,
         "Date", "SKU", "Baseline_P10", "Baseline_P50", "Baseline_P90", "model_used")
 
 
+def model_comparison(cleaned: DataFrame, playbooks: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every model's P50 side by side for each SKU and week, with the facts behind the playbook's choice."""
+    out = forecast_calendar(cleaned, policy).select("SKU", "Date")
+    models = {"mean_p50": flat_forecast(cleaned, MEAN, policy), "intermittent_p50": flat_forecast(cleaned, INTERMITTENT, policy),
+              "trend_p50": forecast_holt_trend(cleaned, policy), "seasonal_p50": forecast_seasonal(cleaned, policy)}
+    for name, found in models.items():
+        out = out.join(found.select("SKU", "Date", F.when(F.col("forecast").isNotNull(), F.greatest("forecast", F.lit(0.0))).alias(name)), ["SKU", "Date"], "left")
+    facts = playbooks.select("SKU", "segment", "source", "model_family", "zero_proportion", "cv")
+    kinds = chosen_models(cleaned, playbooks, policy).select("SKU", F.col("kind").alias("model_used"))
+    return out.join(kinds, "SKU", "left").join(facts, "SKU", "left").select("SKU", "Date", *models, "model_used", "segment", "source", "model_family", "zero_proportion", "cv")
+
+
+def promotion_season_forecast(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Demand without promotion by season, and each SKU's promotion effect, by least squares.
+
+    Subtracting each season's means leaves the effect as one quotient of sums, so plain aggregates fit all SKUs.
+    """
+    y, p = F.col("Sales_Cleaned"), F.col("Promo_Flag").cast("double")
+    rows = cleaned.where(y.isNotNull()).groupBy("SKU", season_of("Date").alias("Season")).agg(
+        F.count("*").alias("n"), F.sum(y).alias("y"), F.sum(p).alias("p"), F.sum(p * y).alias("py"), F.sum(p * p).alias("pp"))
+    spread = F.sum(F.col("pp") - F.col("p") * F.col("p") / F.col("n"))
+    effect = F.when(spread > 1e-9, F.sum(F.col("py") - F.col("p") * F.col("y") / F.col("n")) / spread)
+    of_sku = rows.groupBy("SKU").agg(effect.alias("promo_effect"), F.sum("n").alias("all_n"), F.sum("y").alias("all_y"), F.sum("p").alias("all_p"))
+    known = F.coalesce("promo_effect", F.lit(0.0))
+    weeks = forecast_calendar(cleaned, policy).withColumn("Season", season_of("Date"))
+    met = weeks.join(of_sku, "SKU", "left").join(rows.select("SKU", "Season", "n", "y", "p"), ["SKU", "Season"], "left")
+    level = F.coalesce((F.col("y") - known * F.col("p")) / F.col("n"), (F.col("all_y") - known * F.col("all_p")) / F.col("all_n"))
+    return met.select("SKU", "Date", F.when(level.isNotNull(), F.greatest(level, F.lit(0.0))).alias("forecast"), "promo_effect")
+
+
+def backtest(forecast: DataFrame, actual: DataFrame, skus: DataFrame) -> DataFrame:
+    """Error and band coverage of a forecast against the sales that came, one row for each of ``skus``."""
+    met = forecast.join(actual.select("SKU", "Date", "Sales"), ["SKU", "Date"]).where("Sales IS NOT NULL AND Baseline_P50 IS NOT NULL")
+    inside = (F.col("Sales") >= F.col("Baseline_P10") - 1e-6) & (F.col("Sales") <= F.col("Baseline_P90") + 1e-6)
+    error, size = F.sum(F.abs(F.col("Sales") - F.col("Baseline_P50"))), F.sum(F.abs("Sales"))
+    found = met.groupBy("SKU").agg(F.count("*").cast("int").alias("weeks"), F.sum("Sales").alias("actual_total"), F.sum("Baseline_P50").alias("forecast_total"), error.alias("abs_error"),
+                                   F.when(size > 0, error / size).alias("wape"), F.avg(inside.cast("double")).alias("coverage"))
+    used = forecast.groupBy("SKU").agg(F.first("model_used").alias("model_used"))
+    return skus.join(used, "SKU", "left").join(found, "SKU", "left").select("SKU", "model_used", F.coalesce("weeks", F.lit(0)).alias("weeks"), *found.columns[2:])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STATS_BODY = """

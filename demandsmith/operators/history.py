@@ -108,12 +108,13 @@ def sum_reports_over_sites(reports: DataFrame, grid: DataFrame) -> DataFrame:
 def history_from_current(current: DataFrame, valid: DataFrame) -> DataFrame:
     """The history from counted reports; ``valid`` supplies the SKUs and the week span.
 
-    SKUs and bounds come from one-column scans of the valid reports, which
-    prune to ``SKU`` or ``Date`` and combine map-side.
+    Both come from one aggregate by SKU, which reads two columns and combines
+    map-side; the overall span is taken from its result, and naming each SKU's own
+    bounds in the grid lets Spark use that result twice.
     """
-    span = valid.agg(F.struct(F.min("Date").alias("lo"), F.max("Date").alias("hi"))).scalar()
-    skus = valid.select("SKU").distinct()
-    return sum_reports_over_sites(current, week_grid(skus, span["lo"], span["hi"]))
+    skus = valid.groupBy("SKU").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
+    span = skus.agg(F.struct(F.min("lo").alias("lo"), F.max("hi").alias("hi"))).scalar()
+    return sum_reports_over_sites(current, week_grid(skus, F.least(span["lo"], "lo"), F.greatest(span["hi"], "hi")))
 
 
 def weekly_sales_panel(site_sales: DataFrame) -> DataFrame:

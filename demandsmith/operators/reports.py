@@ -35,19 +35,15 @@ def total_volume(plan: DataFrame) -> DataFrame:
 def plan_monitor_report(plan: DataFrame) -> DataFrame:
     """Total constrained volume, logged cuts, cut volume over all rows, affected SKUs.
 
-    The affected SKUs are made distinct by a distributed aggregate before the
-    one-row result gathers them, sorted.
+    One pass: each task keeps its affected SKUs once, and the one-row result gathers them, sorted.
     """
     logged = _non_empty_log(F.col("Negotiation_Log"))
-    totals = plan.agg(
+    return plan.agg(
         F.coalesce(F.sum("Constrained_Plan"), F.lit(0.0)).alias("total_volume"),
         F.count(F.when(logged, F.lit(1))).alias("cut_rows"),
         F.coalesce(F.sum(F.col("Plan") - F.col("Constrained_Plan")), F.lit(0.0)).alias("cut_volume"),
+        F.sort_array(F.collect_set(F.when(logged, F.col("SKU")))).alias("affected_skus"),
     )
-    affected = (plan.where(logged).select("SKU").distinct()
-                .agg(F.sort_array(F.collect_list("SKU")).alias("affected_skus"))).scalar()
-    return totals.select("total_volume", "cut_rows", "cut_volume",
-                         F.coalesce(affected, F.array().cast("array<string>")).alias("affected_skus"))
 
 
 def cuts_summary(plan: DataFrame) -> DataFrame:
@@ -83,7 +79,8 @@ def explain_cuts(plan: DataFrame, capacity: Column) -> DataFrame:
     """Each logged cut with its week's total planned demand and the capacity."""
     weeks = plan.groupBy("Date").agg(
         F.sum(F.coalesce(F.col("Plan"), F.lit(0.0))).alias("week_plan_total"))
-    return cut_details(plan).join(weeks, "Date", "inner").select(
+    # One row a week: always small.
+    return cut_details(plan).join(F.broadcast(weeks), "Date", "inner").select(
         "Date", "SKU", "Cut", "week_plan_total", capacity.alias("capacity"), "Negotiation_Log")
 
 

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from demandsmith.operators import history
 from demandsmith.sources import plan_files, segments, tables
 
-# A question analysts ask often: which segments carry the largest cuts.
+# A question analysts ask often: which segments carry the largest cuts. Plan and history are each summed per SKU
+# before they meet, so that neither is counted once for every row of the other.
 DEFAULT_QUESTION = """
-SELECT s.segment, COUNT(DISTINCT p.SKU) AS skus,
-       SUM(p.Plan - p.Constrained_Plan) AS cut_volume,
-       SUM(h.history_sales) AS history_sales
-FROM final_plan p
+SELECT s.segment, COUNT(*) AS skus, SUM(p.cut_volume) AS cut_volume, SUM(h.history_sales) AS history_sales
+FROM (SELECT SKU, SUM(Plan - Constrained_Plan) AS cut_volume FROM final_plan GROUP BY SKU) p
 JOIN segmentation s ON s.SKU = p.SKU
-LEFT JOIN (SELECT SKU, SUM(COALESCE(Sales, 0)) AS history_sales FROM sales GROUP BY SKU) h
-  ON h.SKU = p.SKU
+LEFT JOIN (SELECT SKU, SUM(COALESCE(Sales, 0)) AS history_sales FROM sales GROUP BY SKU) h ON h.SKU = p.SKU
 GROUP BY s.segment
 """
 

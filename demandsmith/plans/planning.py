@@ -83,6 +83,7 @@ def planning_cycle(spark: SparkSession, tables_dir: str, out_dir: str,
                    policy: Policy = DEFAULT_POLICY) -> PlanningRun:
     """Clean, segment, forecast, apply events, cut to capacity; write plan and segments.
 
+    The total constrained volume is reported in the table ``run_report``.
     Manual cut requests are not part of the run. Any failing stage raises.
     """
     hist = write_history(spark, tables.site_sales(spark, tables_dir), out_dir)
@@ -95,7 +96,9 @@ def planning_cycle(spark: SparkSession, tables_dir: str, out_dir: str,
     books = spark.read.parquet(books_path)
 
     cleaned = cleaning.clip_outliers(hist, policy)
-    base = forecast.baseline_forecast(cleaned, books, policy)
+    # Stored, so that the smoothing models are fitted once although events read the baseline twice.
+    forecast.baseline_forecast(cleaned, books, policy).write.mode("overwrite").parquet(f"{out_dir}/baseline")
+    base = spark.read.parquet(f"{out_dir}/baseline")
     scen = scenarios.event_scenarios(
         base, tables.dated_events(spark, tables_dir), tables.offset_events(spark, tables_dir), policy)
     cap = capacity.capacity_from_history(hist, policy)
@@ -106,4 +109,6 @@ def planning_cycle(spark: SparkSession, tables_dir: str, out_dir: str,
     plan_files.write_plan_table(plan, plan_path)
     stored = spark.read.parquet(plan_path)
     total = stored.agg(F.coalesce(F.sum("Constrained_Plan"), F.lit(0.0))).first()[0]
+    report = spark.createDataFrame([(float(total),)], "total_volume double")
+    report.write.mode("overwrite").parquet(f"{out_dir}/run_report")
     return PlanningRun(f"{out_dir}/history", f"{out_dir}/quarantine", seg_path, plan_path, float(total))

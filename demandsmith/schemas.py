@@ -73,7 +73,26 @@ PLAYBOOK = T.StructType([
     T.StructField("features", T.ArrayType(T.StringType())),
 ])
 
+OVERRIDE_LOG = T.StructType([
+    T.StructField("Override_Id", T.LongType()),
+    T.StructField("SKU", T.StringType()),
+    T.StructField("Segment", T.StringType()),
+    T.StructField("Loaded_At", T.TimestampType()),
+])
+
+PLAN_VERSIONS = T.StructType([
+    T.StructField("Run_Id", T.StringType()),
+    T.StructField("Created_At", T.TimestampType()),
+    T.StructField("Date", T.DateType()),
+    T.StructField("SKU", T.StringType()),
+    T.StructField("Baseline_P50", T.DoubleType()),
+    T.StructField("Plan", T.DoubleType()),
+    T.StructField("Constrained_Plan", T.DoubleType()),
+])
+
 TABLES = {
+    "override_log": OVERRIDE_LOG,
+    "plan_versions": PLAN_VERSIONS,
     "site_sales": SITE_SALES,
     "segment_overrides": SEGMENT_OVERRIDES,
     "dated_events": DATED_EVENTS,

@@ -18,9 +18,12 @@ _JSON_OPTIONS = {
 
 
 def _as_json_text(c):
-    """Python literals ``True``/``False`` written after a colon become JSON booleans."""
-    c = F.regexp_replace(c, r"(:\s*)True\b", "$1true")
-    return F.regexp_replace(c, r"(:\s*)False\b", "$1false")
+    """Python literals ``True``/``False`` written after a colon outside quotes become JSON booleans.
+
+    A value outside quotes is followed by a comma or the closing brace, and comes after a quoted key.
+    """
+    c = F.regexp_replace(c, r"""(?<=['"])(\s*:\s*)True(?=\s*[,}])""", "$1true")
+    return F.regexp_replace(c, r"""(?<=['"])(\s*:\s*)False(?=\s*[,}])""", "$1false")
 
 
 def parse_segment_text(overrides: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ Reports are read with Structured Streaming from a folder of Parquet files and
 handled per micro-batch in ``foreachBatch``:
 
 1. invalid rows are written to the quarantine under the batch id;
-2. the batch is merged into the table of current reports, partitioned by
-   week, rewriting only the weeks the batch touches (dynamic partition
-   overwrite); late and restated reports simply land in their old week;
-3. the per-SKU totals of those weeks are recomputed and overwrite the same
+2. the batch is merged into the table of current reports, which replaces
+   only the weeks the batch touches; late and restated reports simply land in
+   their old week;
+3. the per-SKU totals of those weeks are recomputed and replace the same
    weeks of the stored sparse history.
 
-Each step is a function of the batch and the stored tables, and merging is
+Each replacement takes effect whole or not at all, and merging is
 idempotent, so a batch that runs again after a stop changes nothing; the
 streaming checkpoint records which batches are done, so a restart resumes
 with the next one and no report is lost or counted twice. Reading the
@@ -26,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandsmith import schemas
 from demandsmith.operators import history
-from demandsmith.streaming.reports_table import _fs
+from demandsmith.streaming.reports_table import REPORTS
+from demandsmith.streaming.week_table import WeekTable, hadoop_path, weeks_of
 
-_REPORTS = T.StructType([f for f in schemas.SITE_SALES.fields if f.name in history.REPORT_COLUMNS])
 _SPARSE = T.StructType([
     T.StructField("SKU", T.StringType()),
     T.StructField("Sales", T.LongType()),
@@ -44,33 +44,27 @@ class HistoryStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.reports_path = f"{self.root}/current_reports"
-        self.sparse_path = f"{self.root}/history_weeks"
+        self.reports = WeekTable(spark, f"{self.root}/current_reports", REPORTS)
+        self.totals = WeekTable(spark, f"{self.root}/history_weeks", _SPARSE)
         self.quarantine_path = f"{self.root}/quarantine"
         self.checkpoint_path = f"{self.root}/_stream_checkpoint"
 
     # ------------------------------------------------------------ state access
 
-    def _exists(self, path: str) -> bool:
-        fs, p, _ = _fs(self.spark, path)
-        return fs.exists(p)
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
-        if not self._exists(path):
-            return None
-        return self.spark.read.schema(schema).parquet(path)
-
     def read_history(self) -> DataFrame:
         """The weekly history: one row per SKU and week over the weeks seen so far."""
-        sparse = self._read(self.sparse_path, _SPARSE)
-        if sparse is None:
-            return self.spark.createDataFrame([], schemas.HISTORY)
+        sparse = self.totals.read()
         span = sparse.agg(F.struct(F.min("Date").alias("lo"), F.max("Date").alias("hi"))).scalar()
         grid = history.week_grid(sparse.select("SKU").distinct(), span["lo"], span["hi"])
         return history.sum_reports_over_sites(sparse, grid)
 
     def read_quarantine(self) -> DataFrame | None:
-        return self._read(self.quarantine_path, schemas.SITE_SALES.add("reason", T.StringType()))
+        """Rows set aside so far, with the reason; None before the first batch."""
+        fs, path = hadoop_path(self.spark, self.quarantine_path)
+        if not fs.exists(path):
+            return None
+        schema = T.StructType([*schemas.SITE_SALES.fields, T.StructField("reason", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.quarantine_path)
 
     # ------------------------------------------------------------ one batch
 
@@ -79,24 +73,12 @@ class HistoryStream:
         history.quarantined_reports(batch).write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch={batch_id}")
         valid = history.valid_reports(batch)
-        # The weeks a batch touches are few and bounded by the span of weeks.
-        weeks = [r[0] for r in valid.select("Date").distinct().collect()]
+        weeks = weeks_of(valid)
         if not weeks:
             return
-        old = self._read(self.reports_path, _REPORTS)
-        merged = valid
-        if old is not None:
-            merged = old.where(F.col("Date").isin(weeks)).select(*history.REPORT_COLUMNS) \
-                .unionByName(valid)
-        current = history.current_reports(merged)
-        staging = f"{self.root}/_staging/batch={batch_id}"
-        current.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(_REPORTS).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Date").parquet(self.reports_path))
-        week_rows = self._week_totals(staged)
-        (week_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Date").parquet(self.sparse_path))
+        merged = self.reports.read(weeks).select(*history.REPORT_COLUMNS).unionByName(valid)
+        self.reports.replace_weeks(history.current_reports(merged), weeks)
+        self.totals.replace_weeks(self._week_totals(self.reports.read(weeks)), weeks)
 
     @staticmethod
     def _week_totals(current: DataFrame) -> DataFrame:

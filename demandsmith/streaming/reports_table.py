@@ -1,63 +1,35 @@
 """A stored table of current site reports, merged batch by batch.
 
-The table is partitioned by week. A merge reads only the weeks its batch
-touches, keeps per (Site, SKU, Date) the latest report (``max`` over a
-struct, which is associative, commutative and idempotent), stages the result
-and overwrites just those week partitions. Merging batches in any order, or
-the same batch twice, gives the same table, and a merge stopped half way is
-repaired by running it again.
+A merge reads only the weeks that its batch touches and keeps, per (Site, SKU, Date), the latest report (``max`` over a
+struct, which is associative, commutative and idempotent). Merging batches in any order, or the same batch twice, gives
+the same table. A merge that is stopped changes nothing, and can be run again.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandsmith import schemas
 from demandsmith.operators.history import REPORT_COLUMNS, latest_report_per_key
+from demandsmith.streaming.week_table import WeekTable, weeks_of
 
-_REPORTS = T.StructType([f for f in schemas.SITE_SALES.fields if f.name in REPORT_COLUMNS])
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return fs.exists(p)
+REPORTS = T.StructType([f for f in schemas.SITE_SALES.fields if f.name in REPORT_COLUMNS])
 
 
 class ReportsTable:
     """Current reports keyed by (Site, SKU, Date): the latest ``Loaded_At`` wins."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.table_path = f"{self.root}/reports"
+        self.table = WeekTable(spark, f"{root.rstrip('/')}/reports", REPORTS)
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.table_path):
-            return self.spark.createDataFrame([], _REPORTS).select(*REPORT_COLUMNS)
-        return self.spark.read.schema(_REPORTS).parquet(self.table_path).select(*REPORT_COLUMNS)
+        return self.table.read().select(*REPORT_COLUMNS)
 
     def merge(self, batch: DataFrame) -> None:
         """Merges a batch of valid reports into the weeks it touches."""
         batch = batch.select(*REPORT_COLUMNS)
-        # The weeks of one batch are bounded by the span of weeks.
-        weeks = [r[0] for r in batch.select("Date").distinct().collect()]
-        if not weeks:
-            return
-        merged = batch
-        if path_exists(self.spark, self.table_path):
-            merged = self.read().where(F.col("Date").isin(weeks)).unionByName(batch)
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        latest_report_per_key(merged).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(_REPORTS).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("Date").parquet(self.table_path))
+        weeks = weeks_of(batch)
+        if weeks:
+            merged = self.table.read(weeks).select(*REPORT_COLUMNS).unionByName(batch)
+            self.table.replace_weeks(latest_report_per_key(merged), weeks)

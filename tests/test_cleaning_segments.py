@@ -99,4 +99,3 @@ def test_playbooks_from_labels(spark):
     assert got["A"].model_family == "ETS" and got["A"].is_strategic
     assert got["B"].model_family == "Croston" and got["C"].features == ["Promo_Flag", "Season"]
     assert got["D"].model_family == "Regression" and got["D"].features == ["Season"]
-    assert not math.isnan(1.0)

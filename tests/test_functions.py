@@ -43,4 +43,3 @@ def test_normalize_sku(spark):
     # Made-up product codes with surrounding white space and lower case.
     df = spark.createDataFrame([(" sku_1 ",), ("\tSKU_2\n",), ("   ",), (None,)], "s string")
     assert [r[0] for r in df.select(normalize_sku("s")).collect()] == ["SKU_1", "SKU_2", "", None]
-    assert math.isclose(1.0, 1.0)

@@ -71,4 +71,3 @@ def test_history_plan_keeps_aggregates_partial(spark):
     plan = panel._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "PythonUDF" not in plan
-    assert panel.where(F.col("Sales").isNull()).count() >= 0

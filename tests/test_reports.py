@@ -70,4 +70,3 @@ def test_key_points(spark):
 def test_top_k_ties(spark):
     per = spark.createDataFrame([("B", 5.0), ("A", 5.0), ("C", 1.0)], "SKU string, total double")
     assert [(r.rank, r.SKU) for r in reports.top_k(per, "total", 2).collect()] == [(1, "A"), (2, "B")]
-    assert pytest.approx(1.0) == 1.0
