@@ -9,15 +9,19 @@ many tokens all records before it hold.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,25 +59,55 @@ class Encoder:
     """Token ids of whole texts.
 
     ``by_word``: for tokenizers that drop white space and never join tokens over it. Each different word is then
-    encoded once and remembered, which gives the same ids in less time.
+    encoded once and remembered, which gives the same ids in less time. If the tokenizer splits words further by a
+    pattern of its own, the same is done with the parts, which repeat more often than words.
     """
 
     def __init__(self, path: str, by_word: bool):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, np.ndarray] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.pattern = self._own_pattern() if by_word else None
+        if self.pattern:
+            self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+            self.inner = Tokenizer(self.tokenizer.model)
+            self.inner.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def _own_pattern(self) -> regex.Pattern | None:
+        """The pattern of the parts that the tokenizer keeps, if it makes tokens of each part's bytes alone."""
+        match json.loads(self.tokenizer.to_str()):
+            case {"normalizer": dict(), "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}}:
+                return regex.compile(pattern)
+        return None
+
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        code = "H" if self.kind.itemsize == 2 else "I"
+        return [array(code, e.ids).tobytes() for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        if not self.pattern:
+            return self._ids(words)
+        joined = " ".join(words)
+        plain = self.tokenizer.normalizer.normalize_str(joined).split(" ")
+        if len(plain) != len(words) or any(t in joined for t in self.whole):
+            return self._ids(words)
+        split = [self.pattern.findall(w) for w in plain]
+        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.parts]
+        if len(self.parts) + len(new) > REMEMBERED_WORDS:
+            self.parts, new = {}, list(dict.fromkeys(chain.from_iterable(split)))
+        self.parts.update(zip(new, self._ids(new, self.inner)))
+        return [b"".join([self.parts[p] for p in parts]) for parts in split]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         texts = pc.fill_null(texts, "")
         if not self.by_word:
-            yield from self._ids(texts.to_pylist())
+            yield from (np.frombuffer(x, self.kind) for x in self._ids(texts.to_pylist()))
             return
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = pc.list_flatten(split).dictionary_encode()
@@ -81,14 +115,11 @@ class Encoder:
         new = [w for w in names if w not in self.words]
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words, new = {}, names
-        self.words.update(zip(new, self._ids(new)))
+        self.words.update(zip(new, self._ids_of_words(new)))
         known = [self.words[w] for w in names]
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        flat, begin = np.concatenate([*known, np.empty(0, self.kind)]), np.cumsum(sizes) - sizes
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         for a, b in zip(np.r_[0, ends[:-1]], ends):
-            own = sizes[use[a:b]]
-            yield flat[np.repeat(begin[use[a:b]] - np.cumsum(own) + own, own) + np.arange(own.sum())]
+            yield np.frombuffer(b"".join([known[i] for i in use[a:b].tolist()]), self.kind)
 
 
 @lru_cache(maxsize=1)
