@@ -27,6 +27,8 @@ SEED = 42
 SEGMENT_BITS = 2
 SHARED_BANDS = 3
 BLOCK = 1 << 16
+#: Members of a cell that one task compares; larger cells are compared in parts.
+MOST_COMPARED = 1 << 15
 
 
 def fingerprint_of(text: str | None, shingle: int = 4) -> int:
@@ -112,8 +114,14 @@ def _links_of_cell(prints: np.ndarray, distance: int) -> Iterator[tuple[np.ndarr
                 rest, counts = rest[stay], counts[stay]
 
 
-def _links(batches: Iterator[pa.RecordBatch], distance: int, large: int = 64) -> Iterator[pa.RecordBatch]:
-    """Links between the fingerprints of each cell; the rows come sorted by cell."""
+def _links(batches: Iterator[pa.RecordBatch], distance: int, most: int | None = None, large: int = 64) -> Iterator[pa.RecordBatch]:
+    """Links between the fingerprints of each cell; the rows come sorted by cell.
+
+    Cells with more than ``most`` members are passed on as they are, as rows (cell, print) marked ``crowded``.
+    """
+
+    def result(a: np.ndarray, b: np.ndarray, crowded: bool = False) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
 
     def of(cells: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -134,36 +142,65 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, large: int = 64) ->
                 hit = _near(x, segment_counts(x), y, segment_counts(y), distance)
                 left.append(x[hit])
                 right.append(y[hit])
-        return pa.record_batch([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
+        return result(np.concatenate(left), np.concatenate(right))
 
     held: list[tuple[np.ndarray, np.ndarray]] = []
+    crowded = None
     for batch in batches:
         cells, prints = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        if crowded is not None:
+            more = int(np.searchsorted(cells, crowded, "right"))
+            yield result(cells[:more], prints[:more], True)
+            cells, prints = cells[more:], prints[more:]
         if not len(cells):
             continue
+        crowded = None
         cut = int(np.searchsorted(cells, cells[-1]))  # the last cell may go on in the next batch
         if cut:
             held.append((cells[:cut], prints[:cut]))
             yield of(*(np.concatenate(x) for x in zip(*held)))
             held = []
         held.append((cells[cut:], prints[cut:]))
+        if most and sum(len(c) for c, _ in held) > most:
+            yield result(*(np.concatenate(x) for x in zip(*held)), True)
+            held, crowded = [], cells[-1]
     if held:
         yield of(*(np.concatenate(x) for x in zip(*held)))
 
 
-def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
+def _in_parts(crowded: DataFrame, most: int) -> DataFrame:
+    """Cells (cell, print) dealt to smaller ones, so that any two members of a cell meet in one of them.
+
+    A cell is split by a hash into parts of at most about ``most`` members, and every two parts form a new cell.
+    """
+    sizes = crowded.groupBy("cell").agg(F.ceil(F.count("*") / most).alias("parts"))
+    split = crowded.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("print"), "parts"))
+    paired = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("part <> other")
+    return paired.select(F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "print")
+
+
+def near_links(prints: DataFrame, distance: int = 4, most: int = MOST_COMPARED) -> DataFrame:
     """Links (a, b) between distinct fingerprints that differ in at most ``distance`` bits.
 
     ``prints``: one column of distinct longs. All fingerprints that such links join are joined by the
-    links returned; within large cells, links that join nothing new are left out.
+    links returned; within large cells, links that join nothing new are left out. No task compares more than about
+    twice ``most`` fingerprints with each other.
     """
     if not 0 <= distance <= 8:
         raise ValueError("distance must lie between 0 and 8 bits")
     ship_package(prints.sparkSession)
     cells = prints.mapInArrow(lambda batches: _cells(batches, distance), "cell long, print long")
-    # The order in which a cell's members arrive is free; sorting only brings them together.
-    met = cells.repartition("cell").sortWithinPartitions("cell")
-    return met.mapInArrow(lambda batches: _links(batches, distance), "a long, b long").distinct()
+
+    def compared(cells: DataFrame, most: int | None) -> DataFrame:
+        # The order in which a cell's members arrive is free; sorting only brings them together.
+        met = cells.repartition("cell").sortWithinPartitions("cell")
+        return met.mapInArrow(lambda batches: _links(batches, distance, most), "a long, b long, crowded boolean").distinct()
+
+    found = stored(compared(cells, most), "cell-links")
+    links, crowded = found.where("NOT crowded").select("a", "b"), found.where("crowded").toDF("cell", "print", "crowded").drop("crowded")
+    if crowded.isEmpty():
+        return links
+    return links.union(compared(_in_parts(crowded, most), None).select("a", "b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:

@@ -30,6 +30,7 @@ LEAST_SHARED_BYTES = 100
 RUN_ROWS, GROUP_ROWS, FAN_IN, KEYS_OF_RUN = 200_000, 2_000, 64, 32
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURE = pa.schema([("url_key", pa.string()), ("captured_at", pa.string()), ("id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+RUN_DDL = "run string, keys array<struct<url_key:string,captured_at:string,id:long>>"
 INDEX_DDL = "place long, url_key string, captured_at string, id long, file string, offset long, length long"
 
 
@@ -116,12 +117,12 @@ def _order(row: tuple) -> tuple:
     return row[0], row[1], -1 if row[2] is None else row[2]
 
 
-def _write_run(folder: str, rows: Iterable[tuple]) -> tuple[str, list[str]]:
-    """Stores sorted (order, row) pairs as a run; returns its name and some url keys at equal steps."""
+def _write_run(folder: str, rows: Iterable[tuple]) -> tuple[str, list[tuple]]:
+    """Stores sorted (order, row) pairs as a run; returns its name and some places in the order at equal steps."""
     out, keys, held = CommittedFile(folder, "captures", ".parquet"), [], []
     with pq.ParquetWriter(out.stream, CAPTURE) as writer:
         def flush() -> None:
-            keys.append(held[0][0])
+            keys.append(_order(held[0]))
             writer.write_table(pa.table([pa.array(c, f.type) for c, f in zip(zip(*held), CAPTURE)], schema=CAPTURE), row_group_size=GROUP_ROWS)
             held.clear()
 
@@ -131,22 +132,30 @@ def _write_run(folder: str, rows: Iterable[tuple]) -> tuple[str, list[str]]:
                 flush()
         if held:
             step = max(1, len(held) // KEYS_OF_RUN)
-            keys += [r[0] for r in held[::step]]
+            keys += [_order(r) for r in held[::step]]
             flush()
     out.close()
     return out.name, keys[::max(1, len(keys) // KEYS_OF_RUN)]
 
 
-def _read_run(store, path: str, low: str | None, high: str | None, closing: ExitStack) -> Iterator[tuple]:
-    """The (order, row) pairs of a run whose url key lies in [low, high); groups of rows outside are not read."""
+def _described(runs: list[tuple[str, list[tuple]]]) -> pa.RecordBatch:
+    """Runs as rows of RUN_DDL."""
+    key = pa.struct([("url_key", pa.string()), ("captured_at", pa.string()), ("id", pa.int64())])
+    keys = [[dict(zip(key.names, k)) for k in keys] for _, keys in runs]
+    return pa.record_batch([pa.array([name for name, _ in runs], pa.string()), pa.array(keys, pa.list_(key))], ["run", "keys"])
+
+
+def _read_run(store, path: str, low: tuple | None, high: tuple | None, closing: ExitStack) -> Iterator[tuple]:
+    """The (order, row) pairs of a run that lie in [low, high); groups of rows outside are not read."""
     run = pq.ParquetFile(closing.enter_context(store.open_input_file(path)))
     for k in range(run.num_row_groups):
         known = run.metadata.row_group(k).column(0).statistics
-        if known and known.has_min_max and (low is not None and known.max < low or high is not None and known.min >= high):
+        if known and known.has_min_max and (low is not None and known.max < low[0] or high is not None and known.min > high[0]):
             continue
         for row in zip(*(c.to_pylist() for c in run.read_row_group(k).columns)):
-            if (low is None or row[0] >= low) and (high is None or row[0] < high):
-                yield _order(row), row
+            order = _order(row)
+            if (low is None or order >= low) and (high is None or order < high):
+                yield order, row
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", date_col: str | None = None) -> DataFrame:
@@ -180,49 +189,73 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
             runs.append(_write_run(folder, sorted(captures)))
         if out:
             out.close()
-        yield pa.record_batch([pa.array([r[i] for r in runs], t) for i, t in enumerate((pa.string(), pa.list_(pa.string())))], ["run", "keys"])
+        yield _described(runs)
+
+    stretches = [stored(linked.mapInArrow(write, RUN_DDL), "capture-runs").collect()]
+    while any(len(runs) > FAN_IN for runs in stretches):
+        stretches = _narrowed(spark, folder, stretches)
+    return _index(spark, folder, stretches)
+
+
+def _ranges(runs: list, most: int) -> list[tuple[tuple | None, tuple | None]]:
+    """At most ``most`` ranges [low, high) that hold about equally many of the runs' captures, in order."""
+    keys = sorted(tuple(k) for r in runs for k in r["keys"])
+    borders = sorted({keys[len(keys) * k // most] for k in range(1, most)}) if keys else []
+    return list(zip([None, *borders], [*borders, None]))
 
-    runs = stored(linked.mapInArrow(write, "run string, keys array<string>"), "capture-runs").collect()
-    while len(runs) > FAN_IN:
-        names = [r["run"] for r in sorted(runs)]
-        groups = [(k, names[k:k + FAN_IN]) for k in range(0, len(names), FAN_IN)]
-        runs = stored(_merged(spark, folder, groups), "capture-runs").collect()
-    return _index(spark, folder, sorted(runs))
 
+def _narrowed(spark, folder: str, stretches: list[list]) -> list[list]:
+    """Cuts stretches of the order that have too many runs into shorter ones with fewer runs each.
 
-def _merged(spark, folder: str, groups: list[tuple[int, list[str]]]) -> DataFrame:
-    """Longer runs, one from each group of runs."""
+    Each task merges FAN_IN runs over one of FAN_IN ranges, so runs don't get longer, only narrower.
+    """
+    tasks, out = [], []
+    for runs in stretches:
+        if len(runs) <= FAN_IN:
+            out.append(runs)
+            continue
+        names = sorted(r["run"] for r in runs)
+        groups = [names[k:k + FAN_IN] for k in range(0, len(names), FAN_IN)]
+        for low, high in _ranges(runs, FAN_IN):
+            tasks += [(len(out), group, low, high) for group in groups]
+            out.append([])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(folder)
         for batch in batches:
             for k in batch.column(0).to_pylist():
+                _, names, low, high = tasks[k]
                 with ExitStack() as closing:
-                    done = _write_run(folder, LoserTree(_read_run(store, os.path.join(base, r), None, None, closing) for r in dict(groups)[k]))
-                yield pa.record_batch([pa.array([done[0]]), pa.array([done[1]], pa.list_(pa.string()))], ["run", "keys"])
-
-    return spark.range(0, len(groups) * FAN_IN, FAN_IN, len(groups)).mapInArrow(merge, "run string, keys array<string>")
-
-
-def _index(spark, folder: str, runs: list) -> DataFrame:
-    """All captures in order; each task merges one range of url keys."""
-    keys = sorted(k for r in runs for k in r["keys"])
-    tasks = max(1, min(len(keys), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    borders = sorted({keys[len(keys) * k // tasks] for k in range(1, tasks)})
-    names = [r["run"] for r in runs]
+                    found = _described([_write_run(folder, LoserTree(_read_run(store, os.path.join(base, r), low, high, closing) for r in names))])
+                yield pa.record_batch([pa.array([k]), *found.columns], ["task", *found.schema.names])
+
+    for row in stored(spark.range(0, len(tasks), 1, len(tasks)).mapInArrow(merge, f"task long, {RUN_DDL}"), "capture-runs").collect():
+        if row["keys"]:
+            out[tasks[row["task"]][0]].append(row)
+    return out
+
+
+def _index(spark, folder: str, stretches: list[list]) -> DataFrame:
+    """All captures in order; each task merges one range of it, which may begin and end within the captures of one URL."""
+    total = max(1, sum(len(r["keys"]) for runs in stretches for r in runs))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = []
+    for runs in stretches:
+        names, share = sorted(r["run"] for r in runs), sum(len(r["keys"]) for r in runs) / total
+        tasks += [(names, low, high) for low, high in _ranges(runs, max(1, round(parts * share)))]
     placed = CAPTURE.insert(0, pa.field("place", pa.int64()))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_store(folder)
         for batch in batches:
             for k in batch.column(0).to_pylist():
-                low, high = (borders[k - 1] if k else None), (borders[k] if k < len(borders) else None)
+                names, low, high = tasks[k]
                 with ExitStack() as closing:
                     merged = enumerate(LoserTree(_read_run(store, os.path.join(base, r), low, high, closing) for r in names), k << 40)
                     while held := [(place, *row) for place, (_, row) in islice(merged, GROUP_ROWS)]:
                         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*held), placed)], schema=placed)
 
-    return stored(spark.range(0, len(borders) + 1, 1, len(borders) + 1).mapInArrow(merge, INDEX_DDL), "capture-index")
+    return stored(spark.range(0, len(tasks), 1, len(tasks)).mapInArrow(merge, INDEX_DDL), "capture-index")
 
 
 def read_archives(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:

@@ -93,6 +93,19 @@ def test_links_in_one_crowded_neighbourhood(spark):
     assert groups(links) == want
 
 
+def test_crowded_cells_are_compared_in_parts(spark):
+    draw = np.random.default_rng(4)
+    prints = sorted({sum(1 << int(b) for b in draw.choice(62, draw.integers(0, 6), replace=False)) for _ in range(700)})
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(batch, 20)
+    try:
+        links = rows_of(simhash.near_links(spark.createDataFrame([(p,) for p in prints], "p long"), most=50), "a", "b")
+    finally:
+        spark.conf.unset(batch)
+    assert all((a ^ b).bit_count() <= 4 for a, b in links)
+    assert groups(links) == groups([(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4])
+
+
 def test_benchmark_items_equal_shingle_containment(spark, docs):
     first = prose(3, 43).split()
     items = spark.createDataFrame([(1, " ".join(first[4:34]).upper()), (2, prose(500, 30)), (3, None), (4, "river stone"), (5, ", ".join([*first[:26], "new", "words"])), (6, " ".join([*first[:15], *prose(501, 15).split()]))], "item_id long, text string")
@@ -199,6 +212,12 @@ def test_runs_beyond_the_fan_in_are_merged_first(spark, tmp_path, monkeypatch):
     assert [r[0] for r in rows_of(warc.write_archives(pages, str(tmp_path), "2026-01-01T00:00:00Z").orderBy("place"), "id")] == sorted(range(50), key=lambda k: str(k * 7 % 50))
 
 
+def test_captures_of_one_url_are_merged_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(k, "http://e.com/", "x") for k in range(400)], "page_id long, url string, html string").repartition(3)
+    found = warc.write_archives(pages, str(tmp_path), "2026-01-01T00:00:00Z").orderBy("place").collect()
+    assert [r.id for r in found] == list(range(400)) and len({r.place >> 40 for r in found}) > 4
+
+
 def test_spot_signature_neighbours(spark, docs):
     found = {(r.doc_id, r.n_chars, r.edited_sha256): r for r in spot_signatures.fingerprints(docs.where("doc_id <> 46 AND doc_id <> 5")).collect()}
     ordered = sorted(((r.doc_id, r.text or "") for r in docs.where("doc_id <> 46 AND doc_id <> 5").collect()), reverse=True)
