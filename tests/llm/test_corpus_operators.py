@@ -166,6 +166,23 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "key string, size long"), 7, "key", "size").count() == 0
 
 
+def test_rows_of_one_key_are_split_over_tasks_and_shards(spark):
+    rows = spark.range(6000).select(F.lit("same").alias("key"), F.lit(10).cast("long").alias("size"))
+    ranges = []
+    found = sharding.assign_shards(rows, 6, "key", "size")
+    for r in found.groupBy("shard").agg(F.count("*").alias("n"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).collect():
+        assert r.slots == r.n == r["last"] + 1
+        ranges.append(r.n)
+    assert sum(ranges) == 6000 and len(ranges) == 6 and max(ranges) - min(ranges) <= 1
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        most = found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset(coalesce)
+    assert most < 2000
+
+
 def test_token_records_round_trip(spark, docs, tmp_path):
     tokenizer = Tokenizer.from_file(word_tokenizer())
     index = records.write_records(docs, str(tmp_path), word_tokenizer(), 2, by_word=True)
