@@ -92,6 +92,13 @@ class Encoder:
     def _ids_of_words(self, words: list[str]) -> list[bytes]:
         if not self.pattern:
             return self._ids(words)
+        # The normaliser merges white space: only words without any keep their places in a joined text.
+        alone = [w for w in words if w.split() != [w]]
+        if alone:
+            found = dict(zip(alone, self._ids(alone)))
+            others = [w for w in words if w not in found]
+            found.update(zip(others, self._ids_of_words(others)))
+            return [found[w] for w in words]
         joined = " ".join(words)
         plain = self.tokenizer.normalizer.normalize_str(joined).split(" ")
         if len(plain) != len(words) or any(t in joined for t in self.whole):

@@ -5,6 +5,7 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,6 +200,13 @@ def test_token_records_round_trip(spark, docs, tmp_path):
         records.unframed(bytes(damaged))
 
 
+def test_words_with_white_space_keep_their_own_ids():
+    tokenizer, encoder = Tokenizer.from_file(word_tokenizer()), records.Encoder(word_tokenizer(), by_word=True)
+    texts = ["one\ttwo three\n\nfour", "three", "river\u00a0stone  amber", "a\x1cb c\r\nd", " \n\t"]
+    for text in texts:
+        assert [x.tolist() for x in encoder.encode(pa.array([text]))] == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_archives_round_trip(spark, tmp_path):
     copy = "<p>" + "same " * 50
     data = [(k, f"http://www.Site{k % 5}.example.com:80/a?b={k}&a=1", copy if k % 3 == 0 else f"<p>{k}é") for k in range(1, 60)] + [(60, None, None), (61, "http://[bad", "x"), (61, "a\r\nb", "x"), (None, "http://e.com", copy)]
