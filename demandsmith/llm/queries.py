@@ -6,6 +6,7 @@ Each takes (spark, tables_dir), runs one operation over the whole table and retu
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +71,9 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _encoded(_table(spark, tables_dir, "documents")).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def _encoded(docs: DataFrame) -> DataFrame:
+def _encoded(docs: DataFrame, order_cols: Sequence[str] = ()) -> DataFrame:
     folder = fresh_folder(docs.sparkSession, "records")
-    index = records.write_records(docs, folder, word_tokenizer(), END_ID, by_word=True)
+    index = records.write_records(docs, folder, word_tokenizer(), END_ID, by_word=True, order_cols=order_cols)
     return records.read_records(index, folder).withColumnRenamed("id", "doc_id")
 
 
@@ -121,11 +122,14 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once; documents of small sources a second time, up to a quarter more than all their tokens."""
-    return mixing.mix(docs, max_passes=1.25).select(*docs.columns)
+    """Every document at least once; documents of small sources a second time, up to a quarter more than all their tokens.
+
+    The columns that mixing adds stay, for they tell the order in which to read the documents.
+    """
+    return mixing.mix(docs, max_passes=1.25)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token records of the documents: the index, and a checksum of each record's ids."""
-    found = _encoded(docs)
+    """Token records of mixed documents, in the mixture's order: the index, and a checksum of each record's ids."""
+    found = _encoded(docs, ("mix_block", "mix_place"))
     return found.select("doc_id", "file", "offset", "length", "width", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -14,7 +14,7 @@ import os
 import struct
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -145,8 +145,8 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int | None = None, id_col: str = "doc_id",
-                  text_col: str = "text", by_word: bool = False) -> DataFrame:
-    """Encodes every whole text and writes the ids to record files in ``folder``, in ascending order of ids.
+                  text_col: str = "text", by_word: bool = False, order_cols: Sequence[str] = ()) -> DataFrame:
+    """Encodes every whole text and writes the ids to record files in ``folder``, in ascending order of ``order_cols``, then of ids.
 
     ``end_id`` is appended to each document. A null text is an empty one. Null ids come first; documents of one id
     are ordered by a hash of their text. Returns the index, stored beside the records: INDEX without start_in_part, and
@@ -172,8 +172,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         if out:
             out.close()
 
-    keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("tie"))
-    ordered = keyed.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "text")
+    places = {f"place{k}": F.col(c) for k, c in enumerate(order_cols)}
+    keyed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("tie"), *(c.alias(p) for p, c in places.items()))
+    order = [*places, "id", "tie"]
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
     index = stored(ordered.mapInArrow(write, INDEX), "record-index")
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from demandsmith.llm import decontamination, language, mixing, quality, records, secret_scan, sharding, simhash, spot_signatures, warc
+from demandsmith.llm import decontamination, language, mixing, quality, queries, records, secret_scan, sharding, simhash, spot_signatures, warc
 from demandsmith.llm.components import connected_components
 from demandsmith.llm.queries import word_tokenizer
 
@@ -207,6 +207,14 @@ def test_words_with_white_space_keep_their_own_ids():
         assert [x.tolist() for x in encoder.encode(pa.array([text]))] == [tokenizer.encode(text, add_special_tokens=False).ids]
 
 
+def test_records_of_a_mixture_lie_in_its_order(spark, tmp_path):
+    rows = [(k, prose(k, 20), "large" if k < 300 else "small") for k in range(340)]
+    mixed = queries.mix_by_source(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), str(tmp_path)).cache()
+    want = [r.doc_id for r in mixed.orderBy("mix_block", "mix_place", "doc_id").collect()]
+    assert len(want) > len(rows)
+    assert [r.doc_id for r in queries.encode(spark, mixed, str(tmp_path)).orderBy("start").collect()] == want
+
+
 def test_archives_round_trip(spark, tmp_path):
     copy = "<p>" + "same " * 50
     data = [(k, f"http://www.Site{k % 5}.example.com:80/a?b={k}&a=1", copy if k % 3 == 0 else f"<p>{k}é") for k in range(1, 60)] + [(60, None, None), (61, "http://[bad", "x"), (61, "a\r\nb", "x"), (None, "http://e.com", copy)]
