@@ -108,8 +108,13 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language could be told; those without a letter, or between two languages, go."""
+    """Documents whose language could be told; those without a letter, or between two languages, go.
+
+    If no document has a language label, none can be told, and every document with a letter stays.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(~language.identify(F.col("text"), model)["ambiguous"])
 
 

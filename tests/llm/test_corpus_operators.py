@@ -286,6 +286,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r[0].lang for r in docs.select(language.identify(F.col("text"), nothing)).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark, docs):
+    kept = queries.keep_identified(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    want = [r.doc_id or -1 for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
+    assert kept.columns == docs.columns and sorted(r.doc_id or -1 for r in kept.collect()) == sorted(want)
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(k, prose(k, 60) if k % 4 else prose(k, 20).upper().replace(" ", " | ")) for k in range(400)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
