@@ -155,6 +155,9 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, most: int | None =
         if not len(cells):
             continue
         crowded = None
+        if held and held[0][0][0] != cells[0]:
+            yield of(*(np.concatenate(x) for x in zip(*held)))
+            held = []
         cut = int(np.searchsorted(cells, cells[-1]))  # the last cell may go on in the next batch
         if cut:
             held.append((cells[:cut], prints[:cut]))
@@ -171,11 +174,11 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, most: int | None =
 def _in_parts(crowded: DataFrame, most: int) -> DataFrame:
     """Cells (cell, print) dealt to smaller ones, so that any two members of a cell meet in one of them.
 
-    A cell is split by a hash into parts of at most about ``most`` members, and every two parts form a new cell.
+    A cell is split by a hash into parts of at most about ``most`` members, and every two parts form a new cell. A cell of one part stays whole.
     """
     sizes = crowded.groupBy("cell").agg(F.ceil(F.count("*") / most).alias("parts"))
     split = crowded.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("print"), "parts"))
-    paired = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("part <> other")
+    paired = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("part <> other OR parts = 1")
     return paired.select(F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "print")
 
 

@@ -107,6 +107,16 @@ def test_crowded_cells_are_compared_in_parts(spark):
     assert groups(links) == groups([(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4])
 
 
+def test_cell_before_a_crowded_one_keeps_its_links(spark):
+    cells = [(1, [0b1, 0b11]), (2, [k << 20 for k in range(60)])]
+    batches = [pa.record_batch([pa.array([c] * len(p)), pa.array(p)], ["cell", "print"]) for c, p in cells]
+    found = [r for b in simhash._links(iter(batches), 4, most=50) for r in b.to_pylist()]
+    assert [(r["a"], r["b"]) for r in found if not r["crowded"]] == [(1, 3)]
+    assert [r["a"] for r in found if r["crowded"]] == [2] * 60
+    whole = simhash._in_parts(spark.createDataFrame([(1, 1), (1, 3)], "cell long, print long"), 50).collect()
+    assert sorted(r.print for r in whole) == [1, 3] and len({r.cell for r in whole}) == 1
+
+
 def test_benchmark_items_equal_shingle_containment(spark, docs):
     first = prose(3, 43).split()
     items = spark.createDataFrame([(1, " ".join(first[4:34]).upper()), (2, prose(500, 30)), (3, None), (4, "river stone"), (5, ", ".join([*first[:26], "new", "words"])), (6, " ".join([*first[:15], *prose(501, 15).split()]))], "item_id long, text string")
