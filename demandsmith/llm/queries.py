@@ -11,13 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandsmith.llm import decontamination, language, mixing, quality, records, secret_scan, sharding, simhash, spot_signatures, warc
+from demandsmith.llm import centroids, decontamination, language, metric_tree, mixing, quality, records, secret_scan, sharding, simhash, spot_signatures, vector_codes, warc
+from demandsmith.llm.storage import stored
 from demandsmith.session import fresh_folder
 
 SHARDS = 24
 #: No source is read more than twice, and every source at least once.
 MIX_PASSES = 2.0
 QUALITY_LIMIT = 0.3
+#: Components of the vectors in the embeddings table.
+DIMS = 64
 #: The id that the word tokenizer's files use to end a document.
 END_ID = 2
 
@@ -104,6 +107,34 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
 
 
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings as codes of 16 numbers, with what the codes lose for each vector and for each label."""
+    table = _table(spark, tables_dir, "embeddings")
+    books = vector_codes.train(table, DIMS, parts=16, entries=64, rounds=2)
+    codes = stored(vector_codes.encode(table, books).withColumnRenamed("id", "vec_id"), "vector-codes")
+    labelled = codes.join(table.select("vec_id", "label"), "vec_id")
+    lost = labelled.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return labelled.join(lost, labelled["label"].eqNullSafe(lost["label"])).select("vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def highest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner products."""
+    table = _table(spark, tables_dir, "embeddings")
+    return metric_tree.highest_products(table, table.where("vec_id % 50 = 0"), 5, DIMS).withColumnRenamed("id", "vec_id")
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 40 clusters, with the squared distances within each cluster and overall."""
+    table = _table(spark, tables_dir, "embeddings")
+    found, middles = centroids.cluster(table, DIMS, clusters=40, rounds=5, seed=2)
+    given = stored(found.withColumnRenamed("id", "vec_id"), "clusters")
+    sums = given.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    checksums = spark.createDataFrame(list(enumerate(map(centroids.checksum, middles))), "cluster int, centroid_sha256 string")
+    # One row a cluster.
+    facts = sums.join(checksums, "cluster").withColumn("inertia", sums.agg(F.sum("cluster_inertia")).scalar())
+    return given.join(F.broadcast(facts), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 # Stages of a corpus pipeline: each takes (spark, docs, tables_dir) and, but for the last, returns documents with all their columns.
 
 
