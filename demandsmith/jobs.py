@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandsmith import schemas
-from demandsmith.operators import capacity, cleaning, forecast, history, plan_review, quality, reports, scenarios, segmentation
+from demandsmith.operators import (
+    capacity, cleaning, drift, forecast, history, launches, missing_sales, overrides, plan_change, plan_review, promotions, quality, reconcile, reports,
+    scenarios, segmentation, weighted_cuts)
 from demandsmith.plans import charts, planning
 from demandsmith.policy import DEFAULT_POLICY, Policy
 from demandsmith.session import fresh_folder
@@ -603,6 +605,51 @@ def forecast_backtest(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
     return forecast.backtest(spark.read.parquet(out), hist, known.select("SKU").distinct())
 
 
+# ---------------------------------------------------------------- what the plan and its inputs lack
+
+def fill_missing_sales(spark, tables_dir):
+    return missing_sales.fill_missing_sales(tables.site_sales(spark, tables_dir))
+
+
+def override_history(spark, tables_dir):
+    return overrides.override_history(tables.read_table(spark, tables_dir, "override_log"))
+
+
+def accuracy_by_override(spark, tables_dir):
+    versions = tables.read_table(spark, tables_dir, "plan_versions")
+    accuracy = plan_review.plan_accuracy(versions, _history(spark, tables_dir))
+    return overrides.accuracy_by_override(accuracy, versions, tables.read_table(spark, tables_dir, "override_log"))
+
+
+def policy_weighted_cuts(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    plan = _plan_rows(spark, tables_dir)
+    return weighted_cuts.policy_weighted_cuts(plan, tables.strategic_skus(spark, tables_dir), capacity.capacity_from_plan(plan, policy), policy)
+
+
+def reconcile_forecasts(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    """Forecasts of every SKU at every site that agree with the baseline forecast and with each site's trend."""
+    reports_now = _site_reports(spark, tables_dir)
+    skus = baseline_forecast(spark, tables_dir, policy).select("SKU", "Date", F.col("Baseline_P50").alias("s"))
+    sites = reconcile.site_forecasts(reports_now, _history(spark, tables_dir).select("Date"), policy)
+    return reconcile.reconcile(reconcile.recent_demand(reports_now, policy), skus, sites)
+
+
+def limit_weekly_plan_change(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    return plan_change.limit_weekly_plan_change(_plan_rows(spark, tables_dir), policy)
+
+
+def forecast_drift(spark, tables_dir):
+    return drift.forecast_drift(tables.read_table(spark, tables_dir, "plan_versions"), _history(spark, tables_dir))
+
+
+def promotion_results(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    return promotions.promotion_results(cleaning.clip_outliers(_stored_history(spark, tables_dir), policy))
+
+
+def forecast_launches(spark, tables_dir, policy: Policy = DEFAULT_POLICY):
+    return launches.forecast_launches(_stored_history(spark, tables_dir), policy)
+
+
 # Charts that planners look at: what comes next, a past year, an overlap of two ranges, and one SKU as it is.
 CHART_REQUESTS = [
     charts.ChartRequest("next", "SKU_000001", next_months=6, grain="month"),

@@ -210,10 +210,11 @@ def model_comparison(cleaned: DataFrame, playbooks: DataFrame, policy: Policy =
     return out.join(kinds, "SKU", "left").join(facts, "SKU", "left").select("SKU", "Date", *models, "model_used", "segment", "source", "model_family", "zero_proportion", "cv")
 
 
-def promotion_season_forecast(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def promotion_season_fit(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Demand without promotion by season, and each SKU's promotion effect, by least squares.
 
-    Subtracting each season's means leaves the effect as one quotient of sums, so plain aggregates fit all SKUs.
+    Subtracting each season's means leaves the effect as one quotient of sums, so plain aggregates fit all SKUs. Returns the sums and
+    counts by SKU and Season, and the same by SKU with ``promo_effect``, which is null where no season has weeks both with and without promotion.
     """
     y, p = F.col("Sales_Cleaned"), F.col("Promo_Flag").cast("double")
     rows = cleaned.where(y.isNotNull()).groupBy("SKU", season_of("Date").alias("Season")).agg(
@@ -221,9 +222,15 @@ def promotion_season_forecast(cleaned: DataFrame, policy: Policy = DEFAULT_POLIC
     spread = F.sum(F.col("pp") - F.col("p") * F.col("p") / F.col("n"))
     effect = F.when(spread > 1e-9, F.sum(F.col("py") - F.col("p") * F.col("y") / F.col("n")) / spread)
     of_sku = rows.groupBy("SKU").agg(effect.alias("promo_effect"), F.sum("n").alias("all_n"), F.sum("y").alias("all_y"), F.sum("p").alias("all_p"))
+    return rows.select("SKU", "Season", "n", "y", "p"), of_sku
+
+
+def promotion_season_forecast(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Forecast at each season's level without promotion, and each SKU's promotion effect."""
+    rows, of_sku = promotion_season_fit(cleaned)
     known = F.coalesce("promo_effect", F.lit(0.0))
     weeks = forecast_calendar(cleaned, policy).withColumn("Season", season_of("Date"))
-    met = weeks.join(of_sku, "SKU", "left").join(rows.select("SKU", "Season", "n", "y", "p"), ["SKU", "Season"], "left")
+    met = weeks.join(of_sku, "SKU", "left").join(rows, ["SKU", "Season"], "left")
     level = F.coalesce((F.col("y") - known * F.col("p")) / F.col("n"), (F.col("all_y") - known * F.col("all_p")) / F.col("all_n"))
     return met.select("SKU", "Date", F.when(level.isNotNull(), F.greatest(level, F.lit(0.0))).alias("forecast"), "promo_effect")
 

@@ -105,8 +105,8 @@ def sum_reports_over_sites(reports: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def history_from_current(current: DataFrame, valid: DataFrame) -> DataFrame:
-    """The history from counted reports; ``valid`` supplies the SKUs and the week span.
+def full_grid(valid: DataFrame) -> DataFrame:
+    """Every SKU of ``valid`` in every week of their common span.
 
     Both come from one aggregate by SKU, which reads two columns and combines
     map-side; the overall span is taken from its result, and naming each SKU's own
@@ -114,7 +114,12 @@ def history_from_current(current: DataFrame, valid: DataFrame) -> DataFrame:
     """
     skus = valid.groupBy("SKU").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     span = skus.agg(F.struct(F.min("lo").alias("lo"), F.max("hi").alias("hi"))).scalar()
-    return sum_reports_over_sites(current, week_grid(skus, F.least(span["lo"], "lo"), F.greatest(span["hi"], "hi")))
+    return week_grid(skus, F.least(span["lo"], "lo"), F.greatest(span["hi"], "hi"))
+
+
+def history_from_current(current: DataFrame, valid: DataFrame) -> DataFrame:
+    """The history from counted reports; ``valid`` supplies the SKUs and the week span."""
+    return sum_reports_over_sites(current, full_grid(valid))
 
 
 def weekly_sales_panel(site_sales: DataFrame) -> DataFrame:

@@ -86,13 +86,18 @@ def single_week_capacity_check(plan: DataFrame, week: str, capacity: Column) ->
     return total.select("Date", "demand", capacity.alias("capacity"), F.greatest(F.col("demand") - capacity, F.lit(0.0)).alias("shortage"), "was_cut")
 
 
+def readable_overrides(override_log: DataFrame) -> DataFrame:
+    """Overrides whose text can be read, with their playbook's columns; SKUs are trimmed and upper-cased, and blank ones left out."""
+    read = parse_segment_text(override_log.withColumn("SKU", F.upper(F.regexp_replace("SKU", r"^\s+|\s+$", "")))).where("parse_ok AND SKU <> ''")
+    return read.select("SKU", "_p.segment", "_p.is_strategic", "_p.model_family", "_p.features", "Loaded_At", "Override_Id")
+
+
 def current_overrides(override_log: DataFrame) -> DataFrame:
     """The latest readable override of every SKU: the last loaded, ties to the larger id.
 
     The choice is a maximum, so overrides can arrive in any order and number of batches.
     """
-    read = parse_segment_text(override_log.withColumn("SKU", F.upper(F.regexp_replace("SKU", r"^\s+|\s+$", "")))).where("parse_ok AND SKU <> ''")
-    return latest_overrides(read.select("SKU", "_p.segment", "_p.is_strategic", "_p.model_family", "_p.features", "Loaded_At", "Override_Id"))
+    return latest_overrides(readable_overrides(override_log))
 
 
 def latest_overrides(overrides: DataFrame) -> DataFrame:

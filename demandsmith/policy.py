@@ -25,6 +25,11 @@ class Policy:
     stable_cv: float = 0.3
     capacity_share: float = 0.8
     capacity: int | None = None
+    max_weekly_change: float = 0.2
+    revenue_weight: float = 0.4
+    margin_weight: float = 0.3
+    service_weight: float = 0.2
+    inventory_weight: float = 0.1
     cut_epsilon: float = 1e-9
 
     def __post_init__(self) -> None:
@@ -32,6 +37,8 @@ class Policy:
             raise ValueError("horizon must be at least 1 week")
         if self.season_length < 2:
             raise ValueError("season_length must be at least 2")
+        if not 0 <= self.max_weekly_change < 1:
+            raise ValueError("max_weekly_change must be at least 0 and below 1")
 
 
 DEFAULT_POLICY = Policy()
