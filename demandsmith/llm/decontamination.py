@@ -13,15 +13,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandsmith.llm.storage import stored
+from demandsmith.llm.storage import stored, unused
 
 #: Hashes of items that are sent to every executor; about 16 bytes each. Beyond that, both sides are shuffled.
 BROADCAST_HASHES = 1_000_000
 
 
+#: Letters of scripts that put no blanks between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def words(text: Column) -> Column:
-    """Runs of letters and digits, in lower case."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    """Runs of letters and digits, in lower case; letters of scripts without blanks are words of their own."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def shingles(of: str, length: int, join) -> Column:
@@ -34,19 +39,27 @@ def shingles(of: str, length: int, join) -> Column:
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-               length: int = 5, least: float = 0.8) -> DataFrame:
+               length: int = 5, least: float = 0.8, shortest: int = 3) -> DataFrame:
     """Pairs of documents and benchmark items that they contain.
 
     Returns (id, item, containment), one row a pair, for a containment of at least ``least``. Case and all characters but letters and digits
-    are ignored. Items with fewer than ``length`` words, null or empty texts have no shingle and are never found. Repeated rows give one pair.
-    Null ids are kept as null. Other columns of either table are ignored.
+    are ignored. An item with fewer than ``length`` words is one shingle, all its words. Those with fewer than ``shortest`` words turn up in clean texts by chance
+    and are never found, nor are null and empty ones. Repeated rows give one pair. Null ids are kept as null. Other columns of either table are ignored.
     """
     if not 0 < least <= 1:
         raise ValueError("least must lie above 0 and not above 1")
-    hashed = F.array_distinct(shingles("w", length, F.xxhash64))
-    phrases = F.array_distinct(shingles("w", length, partial(F.concat_ws, " ")))
-
-    known = items.select(F.col(item_id_col).alias("item"), words(F.col(item_text_col)).alias("w")).select("item", hashed.alias("hashes"), phrases.alias("wanted"))
+    join_words = partial(F.concat_ws, " ")
+
+    def by_size(join) -> Column:
+        """An item's shingles, shorter ones if it has too few words."""
+        short = [F.when(F.size("w") == n, shingles("w", n, join)) for n in range(shortest, length)]
+        return F.array_distinct(F.coalesce(*short, shingles("w", length, join)))
+
+    known = items.select(F.col(item_id_col).alias("item"), words(F.col(item_text_col)).alias("w")).select("item", F.size("w").alias("size"), by_size(F.xxhash64).alias("hashes"), by_size(join_words).alias("wanted"))
+    # Documents are cut into short shingles only if there are items of that length: a few numbers at most.
+    lengths = [length, *(r[0] for r in known.where(F.col("size").between(shortest, length - 1)).select("size").distinct().collect())]
+    known = known.drop("size")
+    hashed, phrases = (F.array_distinct(F.concat(*(shingles("w", n, join) for n in lengths))) for join in (F.xxhash64, join_words))
     known = known.where(F.size("hashes") > 0)
     largest = F.pow(F.lit(2.0), F.ceil(F.log2(F.size("hashes"))))  # of the item's size partition
     needed = F.floor((1 - least) * largest + 1e-9).cast("int") + 1
@@ -72,5 +85,6 @@ def without_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", **o
 
     All rows under the id of a document that contains an item go.
     """
-    found = stored(find_items(docs, items, id_col, **options).select(F.col("id").alias("_id")).distinct(), "contaminated")
-    return docs.join(found, docs[id_col].eqNullSafe(F.col("_id")), "left_anti")
+    key = unused(docs, "found_id")
+    found = stored(find_items(docs, items, id_col, **options).select(F.col("id").alias(key)).distinct(), "contaminated")
+    return docs.join(found, F.col(id_col).eqNullSafe(F.col(key)), "left_anti")

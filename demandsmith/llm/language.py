@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +83,12 @@ class LanguageModel:
 
 
 def fit_bits(profiles: np.ndarray, bits: np.ndarray, steps: int = 300, rate: float = 0.3, decay: float = 1e-6) -> np.ndarray:
-    """Logistic regressions for all bits at once, by Adam; bits are +1 or -1."""
-    x = np.c_[profiles, np.ones(len(profiles), np.float32)]
-    w = np.zeros((x.shape[1], bits.shape[1]), np.float32)
+    """Logistic regressions for all bits at once, by Adam; bits are +1 or -1. The last row of the result is the bias."""
+    w = np.zeros((profiles.shape[1] + 1, bits.shape[1]), np.float32)
     m, v = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
-        slope = x.T @ (-bits / (1 + np.exp(np.clip(bits * (x @ w), -30, 30)))) / len(x) + decay * w
+        off = -bits / (1 + np.exp(np.clip(bits * (profiles @ w[:-1] + w[-1]), -30, 30))) / len(profiles)
+        slope = np.r_[profiles.T @ off, off.sum(0, keepdims=True)] + decay * w
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w -= rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
     return w
@@ -106,16 +107,21 @@ def train(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         return pa.array([gram_profile(t.as_py()).astype(np.float16).tobytes() for t in texts], pa.binary())
 
     chosen = bounded(rows.where(F.col(text_col).isNotNull()), id_col, sample_rows, lang_col)
-    found = chosen.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), profile(F.col(text_col)).alias("profile")).toPandas()
-    found = found.sort_values(["lang", "id", "profile"])
-    languages = sorted(found["lang"].unique())
+    found = chosen.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), profile(F.col(text_col)).alias("profile")).toArrow()
+    found = found.take(pc.sort_indices(found, [("lang", "ascending"), ("id", "ascending"), ("profile", "ascending")]))
+    langs = found["lang"].to_pylist()
+    languages = sorted(set(langs))
     codes = codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, codes, np.zeros((DIMS + 1, 0), np.float32), codes)
-    profiles = np.frombuffer(b"".join(found["profile"]), np.float16).reshape(len(found), DIMS).astype(np.float32)
-    truth = np.searchsorted(languages, found["lang"])
+    # One matrix is all that the driver holds of the sample while it fits.
+    profiles = np.empty((len(found), DIMS), np.float32)
+    for k, one in enumerate(found["profile"]):
+        profiles[k] = np.frombuffer(one.as_py(), np.float16)
+    del found
+    truth = np.searchsorted(languages, langs)
     weights = fit_bits(profiles, codes[truth])
-    right = (np.c_[profiles, np.ones(len(profiles), np.float32)] @ weights) * codes[truth] > 0
+    right = (profiles @ weights[:-1] + weights[-1]) * codes[truth] > 0
     trust = np.array([right[truth == k].mean(0) for k in range(len(languages))])
     return LanguageModel(languages, codes, weights, trust / trust.sum(1, keepdims=True).clip(1e-9) * codes.shape[1])
 

@@ -74,38 +74,43 @@ def mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", tok
     """The mixture: every document as often as its source is read, with the columns ``mix_pass``, ``mix_block`` and ``mix_place``.
 
     Each of the ``blocks`` has about the same number of tokens and the mixture's weights. Read the blocks in order, and each by
-    ``mix_place``: a random permutation, another in each pass. A last pass over part of a source takes documents in that pass's order until
+    ``mix_place``: a random permutation of all its documents. A last pass over part of a source takes documents in a random order until
     the source's budget is spent, to within one document. Only one row a source passes through the driver.
     ``tokens`` defaults to the words of the column text. Null sources are a source of their own. Documents whose token count is null or not positive
     count as one token. Columns that already have the new names are replaced.
     """
     count = tokens if tokens is not None else word_count(F.col("text"))
-    docs = docs.drop("mix_pass", "mix_block", "mix_place", "_tokens")
-    named = docs.withColumn("_tokens", F.greatest(F.coalesce(count, F.lit(1)), F.lit(1)).cast("long"))
-    total = {r[0]: r[1] for r in named.groupBy(source_col).agg(F.sum("_tokens")).collect()}
+    made = ("mix_pass", "mix_block", "mix_place")
+    # The caller's columns travel as one, so that none can clash with those made here.
+    given = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in made))
+    named = docs.select(given.alias("given"), F.col(source_col).alias("source"), F.col(id_col).alias("id"), F.greatest(F.coalesce(count, F.lit(1)), F.lit(1)).cast("long").alias("tokens"))
+    total = {r[0]: r[1] for r in named.groupBy("source").agg(F.sum("tokens")).collect()}
     plan = temperature_mixture(total, budget, max_passes, entropy)
-    spark = docs.sparkSession
+    spark, kind = docs.sparkSession, docs.schema[source_col].dataType.simpleString()
     rows = [(s, p, int(p), round((p - int(p)) * total[s])) for s, p in plan.passes.items()]
-    passes = spark.createDataFrame(rows, f"_source {docs.schema[source_col].dataType.simpleString()}, _passes double, _whole int, _rest long")
+    passes = spark.createDataFrame(rows, f"of {kind}, passes double, whole int, rest long")
 
     def placed(extra: DataFrame, number: Column) -> DataFrame:
-        """Documents with their sources' plans, once for each pass that ``number`` lists; mix_place is a hash in [0, 2**62)."""
+        """Documents with their sources' plans, once for each pass that ``number`` lists; ``place`` in the pass is a hash in [0, 2**62)."""
         # One row a source: the plan is small by its nature.
-        both = named.join(F.broadcast(extra), named[source_col].eqNullSafe(F.col("_source"))).withColumn("mix_pass", number)
-        return both.withColumn("mix_place", F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed), "mix_pass"), 2))
-
-    slice_of = F.shiftright("mix_place", 50).cast("int")
-    last = placed(passes.where("_rest > 0"), F.col("_whole"))
-    sums = last.groupBy("_source", "_rest", slice_of.alias("_slice")).agg(F.sum("_tokens").alias("n"))
-    sums = sums.withColumn("_before", F.sum("n").over(Window.partitionBy("_source").orderBy("_slice")) - F.col("n"))
-    cuts = sums.where("_before < _rest AND _before + n >= _rest").select("_source", "_slice", "_before").collect()
-    cut = spark.createDataFrame(cuts, "`_s` " + dict(passes.dtypes)["_source"] + ", _slice int, _before long")
-    cut = passes.join(F.broadcast(cut), F.col("_source").eqNullSafe(F.col("_s"))).drop("_s")
-
-    whole = placed(passes.where("_whole > 0"), F.explode(F.sequence(F.lit(0), F.col("_whole") - 1)))
-    partial = placed(cut, F.col("_whole"))
-    order = Window.partitionBy("_source").orderBy("mix_place", id_col).rowsBetween(Window.unboundedPreceding, 0)
-    edge = partial.where(slice_of == F.col("_slice")).withColumn("_sum", F.col("_before") + F.sum("_tokens").over(order) - F.col("_tokens"))
-    taken = whole.unionByName(partial.where(slice_of < F.col("_slice")), True).unionByName(edge.where("_sum < _rest"), True)
-    when = (F.col("mix_pass") + F.col("mix_place") / float(1 << 62)) / F.col("_passes")
-    return taken.withColumn("mix_block", F.least(F.floor(when * blocks), F.lit(blocks - 1)).cast("int")).select(*docs.columns, "mix_pass", "mix_block", "mix_place")
+        both = named.join(F.broadcast(extra), F.col("source").eqNullSafe(F.col("of"))).withColumn("mix_pass", number)
+        return both.withColumn("place", F.shiftrightunsigned(F.xxhash64("id", F.lit(seed), "mix_pass"), 2))
+
+    slice_of = F.shiftright("place", 50).cast("int")
+    last = placed(passes.where("rest > 0"), F.col("whole"))
+    sums = last.groupBy("source", "rest", slice_of.alias("slice")).agg(F.sum("tokens").alias("n"))
+    sums = sums.withColumn("before", F.sum("n").over(Window.partitionBy("source").orderBy("slice")) - F.col("n"))
+    cuts = sums.where("before < rest AND before + n >= rest").select("source", "slice", "before").collect()
+    cut = spark.createDataFrame(cuts, f"cut_of {kind}, slice int, before long")
+    cut = passes.join(F.broadcast(cut), F.col("of").eqNullSafe(F.col("cut_of"))).drop("cut_of")
+
+    whole = placed(passes.where("whole > 0"), F.explode(F.sequence(F.lit(0), F.col("whole") - 1)))
+    partial = placed(cut, F.col("whole"))
+    order = Window.partitionBy("source").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
+    edge = partial.where(slice_of == F.col("slice")).withColumn("sum", F.col("before") + F.sum("tokens").over(order) - F.col("tokens"))
+    taken = whole.unionByName(partial.where(slice_of < F.col("slice")), True).unionByName(edge.where("sum < rest"), True)
+    when = (F.col("mix_pass") + F.col("place") / float(1 << 62)) / F.col("passes")
+    # Places in a pass decide the block. In it, another hash mixes the sources, however often each is read.
+    block = F.least(F.floor(when * blocks), F.lit(blocks - 1)).cast("int")
+    mixed = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed), "mix_pass", "mix_block"), 2)
+    return taken.withColumn("mix_block", block).select("given.*", "mix_pass", "mix_block", mixed.alias("mix_place"))

@@ -121,7 +121,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good IN (0, 1)")
     chosen = bounded(known, "id", sample_rows)
-    rows = docs.join(chosen, docs[id_col] == chosen["id"]).select("id", "good", packed(F.col(text_col), *(docs[m] for m in metadata)).alias("x"))
+    facts = [f"fact{k}" for k in range(len(metadata))]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("t"), *(F.col(m).alias(f) for m, f in zip(metadata, facts)))
+    rows = texts.join(chosen, "id").select("id", "good", packed("t", *facts).alias("x"))
     found = rows.toPandas().sort_values(["id", "good", "x"])
     wide = features(pa.array([""]), [pa.array([0.0])] * len(metadata)).shape[1]
     x = np.frombuffer(b"".join(found["x"]), np.float16).reshape(len(found), wide).astype(np.float32)

@@ -83,8 +83,8 @@ def _encoded(docs: DataFrame, order_cols: Sequence[str] = ()) -> DataFrame:
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of all documents, learned from the labels of four fifths of them."""
     docs = _table(spark, tables_dir, "documents")
-    model = quality.train(docs, _table(spark, tables_dir, "labels").where(_fold(5) != 0))
-    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    model = quality.train(docs, _table(spark, tables_dir, "labels").where(_fold(5) != 0), metadata=["n_chars"])
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality.score(F.col("text"), model, [F.col("n_chars")]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_LIMIT).cast("int"))
 
 
@@ -150,10 +150,12 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group whose fingerprints are linked by four differing bits or fewer."""
     return simhash.one_of_each(docs)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
     return decontamination.without_items(docs, _table(spark, tables_dir, "benchmark"))
 
 

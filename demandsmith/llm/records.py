@@ -9,19 +9,16 @@ many tokens all records before it hold.
 
 from __future__ import annotations
 
-import json
 import os
+import re
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +28,11 @@ from demandsmith.session import ship_package
 
 MASK = 0xA282EAD8
 #: Bytes of text that are encoded at a time, and different words whose ids a worker remembers.
-SLICE_BYTES = 4 << 20
-REMEMBERED_WORDS = 400_000
+SLICE_BYTES = 8 << 20
+REMEMBERED_WORDS = 1_000_000
+#: A character that stands between words that are encoded together, and words for which that won't do: those with white space or the character.
+BETWEEN_WORDS = "\x01"
+ODD_WORD = r"[\x{0}-\x{20}\x{7f}-\x{a0}\x{1680}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]"
 INDEX = "id long, part int, file string, offset long, length long, width int, n_tokens long, start_in_part long"
 
 
@@ -59,74 +59,71 @@ class Encoder:
     """Token ids of whole texts.
 
     ``by_word``: for tokenizers that drop white space and never join tokens over it. Each different word is then
-    encoded once and remembered, which gives the same ids in less time. If the tokenizer splits words further by a
-    pattern of its own, the same is done with the parts, which repeat more often than words.
+    encoded once and remembered, which gives the same ids in less time.
     """
 
     def __init__(self, path: str, by_word: bool):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.pattern = self._own_pattern() if by_word else None
-        if self.pattern:
-            self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-            self.inner = Tokenizer(self.tokenizer.model)
-            self.inner.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def _own_pattern(self) -> regex.Pattern | None:
-        """The pattern of the parts that the tokenizer keeps, if it makes tokens of each part's bytes alone."""
-        match json.loads(self.tokenizer.to_str()):
-            case {"normalizer": dict(), "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
-                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}}:
-                return regex.compile(pattern)
-        return None
-
-    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
-        code = "H" if self.kind.itemsize == 2 else "I"
-        return [array(code, e.ids).tobytes() for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        if not self.pattern:
-            return self._ids(words)
-        # The normaliser merges white space: only words without any keep their places in a joined text.
-        alone = [w for w in words if w.split() != [w]]
-        if alone:
-            found = dict(zip(alone, self._ids(alone)))
-            others = [w for w in words if w not in found]
-            found.update(zip(others, self._ids_of_words(others)))
-            return [found[w] for w in words]
-        joined = " ".join(words)
-        plain = self.tokenizer.normalizer.normalize_str(joined).split(" ")
-        if len(plain) != len(words) or any(t in joined for t in self.whole):
-            return self._ids(words)
-        split = [self.pattern.findall(w) for w in plain]
-        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self.parts]
-        if len(self.parts) + len(new) > REMEMBERED_WORDS:
-            self.parts, new = {}, list(dict.fromkeys(chain.from_iterable(split)))
-        self.parts.update(zip(new, self._ids(new, self.inner)))
-        return [b"".join([self.parts[p] for p in parts]) for parts in split]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = "|".join([ODD_WORD, "^$", *(f"(?i:{t})" for t in special)])
+        self.mark = self._ids([BETWEEN_WORDS])[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Remembered words, all their ids in one array, and where each word's ids start and how many there are."""
+        self.words, self.ids = pa.array([], pa.string()), np.zeros(0, self.kind)
+        self.starts, self.lengths = np.zeros((2, 0), np.int64)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, words: pa.Array) -> None:
+        """Encodes plain words as one text, in which a mark tells them apart, and all others by themselves."""
+        odd = pc.match_substring_regex(words, self.odd)
+        plain, alone = words.filter(pc.invert(odd)), words.filter(odd)
+        ids = self._ids([f" {BETWEEN_WORDS} ".join(plain.to_pylist())])[0]
+        marks = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else []
+        if len(marks) != max(0, len(plain) - 1):
+            plain, alone, ids, marks = words[:0], words, ids[:0], []
+        lengths = np.diff(np.r_[-1, marks, len(ids)]).astype(np.int64) - 1 if len(plain) else np.zeros(0, np.int64)
+        each = self._ids(alone.to_pylist())
+        lengths = np.r_[lengths, np.array([len(x) for x in each], np.int64)]
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
+        self.lengths = np.r_[self.lengths, lengths]
+        self.ids = np.concatenate([self.ids, np.delete(ids, marks), *each])
+        self.words = pa.concat_arrays([self.words, plain, alone])
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where different words are among the remembered ones."""
+        found = pc.index_in(words, value_set=self.words)
+        if found.null_count == 0:
+            return found.to_numpy()
+        new = words.filter(found.is_null())
+        if len(self.words) + len(new) > REMEMBERED_WORDS:
+            self._forget()
+            found, new = pa.nulls(len(words), pa.int32()), words
+        known = len(self.words)
+        self._remember(new)
+        return pc.replace_with_mask(found, found.is_null(), pc.add(pc.index_in(new, value_set=self.words[known:]), known).cast(pa.int32())).to_numpy()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         texts = pc.fill_null(texts, "")
         if not self.by_word:
-            yield from (np.frombuffer(x, self.kind) for x in self._ids(texts.to_pylist()))
+            yield from self._ids(texts.to_pylist())
             return
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = pc.list_flatten(split).dictionary_encode()
-        names, use = words.dictionary.to_pylist(), words.indices.to_numpy()
-        new = [w for w in names if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, new = {}, names
-        self.words.update(zip(new, self._ids_of_words(new)))
-        known = [self.words[w] for w in names]
-        ends = np.cumsum(pc.list_value_length(split).to_numpy())
-        for a, b in zip(np.r_[0, ends[:-1]], ends):
-            yield np.frombuffer(b"".join([known[i] for i in use[a:b].tolist()]), self.kind)
+        use = self._places(words.dictionary.cast(pa.string()))[words.indices.to_numpy()]
+        lengths = self.lengths[use]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[use] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        bounds = np.r_[0, ends][np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]]
+        yield from (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:]))
 
 
 @lru_cache(maxsize=1)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1_000_000
+#: Hashes lie below this number.
+PLACES = 1 << 62
+
+
+def places_for(wanted: float, rows: int) -> int:
+    """Below which place about ``wanted`` of so many rows lie; above 0 for any number of rows."""
+    return min(PLACES, max(1, int(PLACES * (wanted / rows))))
 
 
 def bounded(rows: DataFrame, key: str, total: int, by: str | None = None) -> DataFrame:
@@ -19,6 +25,6 @@ def bounded(rows: DataFrame, key: str, total: int, by: str | None = None) -> Dat
     counts = {r[0]: r[1] for r in rows.groupBy(group.alias("group")).count().collect()}
     if not counts:
         return rows.limit(0)
-    place = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(BUCKETS))
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(BUCKETS, BUCKETS * total // len(counts) // n))])
+    place = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit("sample")), 2)
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, places_for(total / len(counts), n))])
     return rows.where(place < share[group])

@@ -32,7 +32,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str, size: str) -> DataFram
     The rows are stored once with these numbers; give only the columns that the result needs. Existing columns named shard or slot are replaced.
     """
     ship_package(rows.sparkSession)
-    rows = rows.drop("shard", "slot").withColumns({"_key": F.coalesce(F.col(key), F.lit("")), "_size": F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0)).cast("long")})
+    # The caller's columns travel as one, so that none can clash with those made here.
+    rows = rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot"))).alias("given"), F.coalesce(F.col(key), F.lit("")).alias("_key"), F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0)).cast("long").alias("_size"))
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "rows-to-shard")
     total = rows.agg(F.sum("_size")).first()[0] or 0
     if not total:
@@ -69,4 +70,4 @@ def assign_shards(rows: DataFrame, shards: int, key: str, size: str) -> DataFram
     ranked = ranked.join(F.broadcast(offsets), "_range").withColumns({
         "shard": F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"), "_rank": F.col("_rows") + F.col("_rank")})
     first = ranked.groupBy("shard").agg(F.min("_rank").alias("_first"))
-    return ranked.join(F.broadcast(first), "shard").withColumn("slot", F.col("_rank") - F.col("_first")).select(*[c for c in rows.columns if c not in ("_key", "_size", "_row")], "shard", "slot")
+    return ranked.join(F.broadcast(first), "shard").withColumn("slot", F.col("_rank") - F.col("_first")).select("given.*", "shard", "slot")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from demandsmith.llm.components import connected_components
-from demandsmith.llm.storage import stored
+from demandsmith.llm.storage import stored, unused
 from demandsmith.session import ship_package
 
 SEED = 42
@@ -228,13 +228,13 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     If the same document occurs in several rows, one of them stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    first = stored(found.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-                   .groupBy(F.col(id_col).alias("_id"), "fingerprint").agg(F.count("*").alias("_rows")), "kept")
-    same = docs[id_col].eqNullSafe(F.col("_id"))
+    key, print_of = unused(docs, "kept_id"), unused(docs, "print")
+    found = near_duplicates(docs, id_col, text_col, shingle, distance).toDF(key, "fingerprint", "component_id")
+    first = stored(found.where(F.col(key).eqNullSafe(F.col("component_id"))).select(key, "fingerprint").distinct(), "kept")
+    same = F.col(id_col).eqNullSafe(F.col(key))
     # Ids whose rows are not all kept as they are: repeated rows, or a second text under a kept id.
-    several = stored(found.groupBy(F.col(id_col).alias("_id")).agg(F.count("*").alias("n")).where("n > 1").select("_id"), "repeated")
-    once = docs.join(first.select("_id"), same, "left_semi").join(several, same, "left_anti")
-    again = docs.join(several, same, "left_semi").select("*", fingerprint(F.col(text_col), shingle).alias("_print"))
-    again = again.join(first, again[id_col].eqNullSafe(first["_id"]) & (again["_print"] == first["fingerprint"]), "left_semi")
-    return once.unionByName(again.dropDuplicates([id_col, "_print"]).drop("_print"))
+    several = stored(found.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), "repeated")
+    once = docs.join(first.select(key), same, "left_semi").join(several, same, "left_anti")
+    again = docs.join(several, same, "left_semi").select("*", fingerprint(F.col(text_col), shingle).alias(print_of))
+    again = again.join(first, same & (again[print_of] == first["fingerprint"]), "left_semi")
+    return once.unionByName(again.dropDuplicates([id_col, print_of]).drop(print_of))

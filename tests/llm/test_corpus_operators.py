@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from demandsmith.llm import decontamination, language, mixing, quality, queries, records, secret_scan, sharding, simhash, spot_signatures, warc
+from demandsmith.llm import decontamination, language, mixing, quality, queries, records, samples, secret_scan, sharding, simhash, spot_signatures, warc
 from demandsmith.llm.components import connected_components
 from demandsmith.llm.queries import word_tokenizer
 
-DOCS = "doc_id long, text string, lang string, source string, print string, shard int, mix_pass int"
+DOCS = "doc_id long, text string, lang string, source string, print string, shard int, mix_pass int, id string, _id string, _source string, _range int, kept_id int, found_id int"
 
 
 def prose(seed: int, n: int, words: str = "river stone amber lantern quiet harbour meadow copper willow thunder velvet orchard the of and is") -> str:
@@ -30,7 +30,7 @@ def docs(spark):
     rows = [(k, t, "en", f"s{k % 3}") for k, t in enumerate(texts)]
     rows += [(40, texts[0], None, "s0"), (41, texts[1], "en", None), (42, None, "en", "s1"), (43, "", "en", "s1"), (44, " \n ", "en", "s1"), (45, "12 34", "en", "s1"),
              (46, prose(99, 30_000), "en", "s0"), (46, "other text under a known id", "en", "s0"), (None, texts[2], "en", "s0"), (5, texts[5], "en", "s2"), (47, "Ärger, ÉTÉ 東京 😀 it's", None, "s2")]
-    return spark.createDataFrame([(*r, "p", 1, 2) for r in rows], DOCS)
+    return spark.createDataFrame([(*r, "p", 1, 2, "i", "j", "s", 3, 4, 5) for r in rows], DOCS)
 
 
 def rows_of(df, *cols):
@@ -141,6 +141,39 @@ def test_benchmark_items_equal_shingle_containment(spark, docs):
     assert decontamination.without_items(docs, items.limit(0)).count() == docs.count()
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    docs = spark.createDataFrame([(1, "so the quiet river, stone bridge fell"), (2, "quiet river bridge stone"), (3, "昔々、おじいさんとおばあさんが住んでいました。"), (4, "おじいさん")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Quiet river stone bridge"), (2, "river stone bridge"), (3, "river"), (4, "おじいさんとおばあさん"), (5, "the quiet river stone bridge fell")], "item_id long, text string")
+    found = decontamination.find_items(docs, items)
+    assert sorted(rows_of(found, "id", "item")) == [(1, 1), (1, 2), (1, 5), (3, 4)]
+
+
+def test_every_group_has_a_part_in_a_sample():
+    assert 0 < samples.places_for(1000, 10**10) / samples.PLACES < 2e-7
+    assert samples.places_for(1000, 10) == samples.PLACES
+
+
+def test_sources_are_mixed_within_blocks(spark):
+    rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 4500, "large").otherwise("small").alias("source"), F.lit("a b c").alias("text"))
+    mixed = mixing.mix(rows, max_passes=2, blocks=4)
+    blocks = {}
+    for r in mixed.orderBy("mix_block", "mix_place").collect():
+        blocks.setdefault(r.mix_block, []).append(r.source)
+    for sources in blocks.values():
+        share = sources.count("small") / len(sources)
+        assert share == pytest.approx(mixed.where("source = 'small'").count() / mixed.count(), abs=0.05)
+        longest = max(len(run) for run in "".join("s" if s == "small" else "l" for s in sources).split("s"))
+        assert longest < 30
+
+
+def test_operators_keep_columns_of_any_name(spark, docs):
+    for kept in (mixing.mix(docs, max_passes=1), simhash.one_of_each(docs), decontamination.without_items(docs, docs.limit(0).withColumnRenamed("doc_id", "item_id")), sharding.assign_shards(docs, 2, "text", "doc_id")):
+        assert kept.select("id", "_id", "_source", "_range", "kept_id", "found_id").distinct().collect() == [("i", "j", "s", 3, 4, 5)]
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), "id")
+    assert quality.train(docs, labels).bias > 0
+    assert quality.train(docs.drop("id").withColumnRenamed("doc_id", "id"), labels.drop("id").withColumnRenamed("doc_id", "id"), id_col="id").bias > 0
+
+
 @pytest.mark.parametrize("shares", [{"a": 900, "b": 90, "c": 10}, {"a": 5}, {None: 7, "b": 7}])
 def test_mixture_meets_its_limits(shares):
     plan = mixing.temperature_mixture(shares, max_passes=2)
@@ -217,6 +250,15 @@ def test_words_with_white_space_keep_their_own_ids():
         assert [x.tolist() for x in encoder.encode(pa.array([text]))] == [tokenizer.encode(text, add_special_tokens=False).ids]
 
 
+def test_words_of_every_kind_have_the_tokenizers_ids(monkeypatch):
+    monkeypatch.setattr(records, "REMEMBERED_WORDS", 40)
+    tokenizer, encoder = Tokenizer.from_file(word_tokenizer()), records.Encoder(word_tokenizer(), by_word=True)
+    texts = ["it's THE end<|endoftext|>of <|ENDOFTEXT|> all,\x01 this... #1", "", " ", "e\u0301te\u0301 \u0301x ÅNGSTRÖM ǅ ß İ 東京 😀👍🏽 a\u200db a\u00a0b a\u3000b a\u0085b", "\x01 \x01\x01", None, prose(1, 90), "x1y22z 3.14 'll we'll don't", prose(2, 90, "ab,c d!e f?? g-h ij. klm n'o 'tis")]
+    for _ in range(2):
+        found = [x.tolist() for x in encoder.encode(pa.array(texts))]
+        assert found == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_records_of_a_mixture_lie_in_its_order(spark, tmp_path):
     rows = [(k, prose(k, 20), "large" if k < 300 else "small") for k in range(340)]
     mixed = queries.mix_by_source(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), str(tmp_path)).cache()
