@@ -28,8 +28,10 @@ from demandsmith.session import ship_package
 
 MASK = 0xA282EAD8
 #: Bytes of text that are encoded at a time, and different words whose ids a worker remembers.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 REMEMBERED_WORDS = 1_000_000
+#: Words that are encoded together: the tokenizer needs some hundred bytes for each of their tokens.
+JOINED_WORDS = 20_000
 #: A character that stands between words that are encoded together, and words for which that won't do: those with white space or the character.
 BETWEEN_WORDS = "\x01"
 ODD_WORD = r"[\x{0}-\x{20}\x{7f}-\x{a0}\x{1680}\x{2000}-\x{200f}\x{2028}-\x{202f}\x{205f}-\x{206f}\x{3000}\x{feff}]"
@@ -85,11 +87,13 @@ class Encoder:
         """Encodes plain words as one text, in which a mark tells them apart, and all others by themselves."""
         odd = pc.match_substring_regex(words, self.odd)
         plain, alone = words.filter(pc.invert(odd)), words.filter(odd)
-        ids = self._ids([f" {BETWEEN_WORDS} ".join(plain.to_pylist())])[0]
-        marks = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else []
-        if len(marks) != max(0, len(plain) - 1):
-            plain, alone, ids, marks = words[:0], words, ids[:0], []
-        lengths = np.diff(np.r_[-1, marks, len(ids)]).astype(np.int64) - 1 if len(plain) else np.zeros(0, np.int64)
+        # Each word is followed by a mark.
+        joined = (plain[k:k + JOINED_WORDS].to_pylist() for k in range(0, len(plain), JOINED_WORDS))
+        ids = np.concatenate([np.zeros(0, self.kind), *(self._ids([f" {BETWEEN_WORDS} ".join([*part, ""])])[0] for part in joined)])
+        marks = np.flatnonzero(ids == self.mark[0]) if len(self.mark) == 1 else np.zeros(0, np.int64)
+        if len(marks) != len(plain):
+            plain, alone, ids, marks = words[:0], words, ids[:0], marks[:0]
+        lengths = np.diff(marks, prepend=-1) - 1
         each = self._ids(alone.to_pylist())
         lengths = np.r_[lengths, np.array([len(x) for x in each], np.int64)]
         self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(lengths) - lengths]
