@@ -20,12 +20,14 @@ BROADCAST_HASHES = 1_000_000
 
 
 #: Letters of scripts that put no blanks between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: (Thai, Lao, Myanmar, Khmer, Japanese and Chinese).
+UNSPACED = r"[\x{e00}-\x{eff}\x{1000}-\x{109f}\x{1780}-\x{17ff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{323af}]"
 
 
 def words(text: Column) -> Column:
     """Runs of letters and digits, in lower case; letters of scripts without blanks are words of their own."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    # They take three bytes or more, so that most texts need no search for them.
+    spaced = F.when((F.octet_length(text) > F.length(text) + 1) & text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
