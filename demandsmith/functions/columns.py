@@ -35,6 +35,17 @@ def normalize_sku(c: Column | str) -> Column:
     return F.upper(F.btrim(col_of(c), F.lit(SKU_WHITESPACE)))
 
 
+def on_one_line(text: Column | str) -> Column:
+    """Text without line breaks: they become ``\\n`` and ``\\r``, and a backslash becomes two. For files that are read line by line."""
+    return F.replace(F.replace(F.replace(col_of(text), F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def with_line_breaks(text: Column | str) -> Column:
+    """The text that ``on_one_line`` was given."""
+    parts = F.split(col_of(text), r"\\\\")
+    return F.array_join(F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))), "\\")
+
+
 def season_of(date_col: Column | str) -> Column:
     m = F.month(col_of(date_col))
     return (

@@ -570,7 +570,7 @@ def single_week_capacity_check(spark, tables_dir, week: str = "2027-01-18", poli
     return plan_review.single_week_capacity_check(plan, week, capacity.capacity_from_plan(plan, policy))
 
 
-def merge_segment_overrides(spark, tables_dir, out_dir: str | None = None, batches: int = 1):
+def merge_segment_overrides(spark, tables_dir, out_dir: str | None = None, batches: int = 3):
     """Merges the override log, in ``batches`` loads, into a table of each SKU's current override; unreadable rows go to a quarantine."""
     out = out_dir or fresh_folder(spark, "current_overrides")
     log = tables.read_table(spark, tables_dir, "override_log")

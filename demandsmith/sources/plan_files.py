@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandsmith import schemas
-from demandsmith.functions.columns import finite_or_null
+from demandsmith.functions.columns import finite_or_null, on_one_line, with_line_breaks
 
 # Options for delimited plan files: a header row, quotes doubled inside
 # quoted fields, and white space kept as written.
@@ -48,8 +48,11 @@ def plan_rows(plan: DataFrame) -> DataFrame:
 
 
 def write_plan_csv(plan: DataFrame, folder: str) -> None:
-    """Overwrite ``folder`` with the plan as delimited text, header and no index."""
-    (plan.select(*schemas.PLAN_COLUMNS).write.mode("overwrite")
+    """Overwrite ``folder`` with the plan as delimited text, header and no index.
+
+    Every row takes one line, so that large files can be split; line breaks in logs are escaped.
+    """
+    (plan.select(*schemas.PLAN_COLUMNS).withColumn("Negotiation_Log", on_one_line("Negotiation_Log")).write.mode("overwrite")
      .options(**CSV_OPTIONS).csv(folder))
 
 
@@ -60,7 +63,7 @@ def read_plan_csv(spark: SparkSession, folder: str) -> DataFrame:
     always carry '' for an uncut row, so an empty log field reads back as ''.
     """
     raw = spark.read.schema(schemas.PLAN).options(**CSV_OPTIONS).csv(folder)
-    return raw.withColumn("Negotiation_Log", F.coalesce(F.col("Negotiation_Log"), F.lit("")))
+    return raw.withColumn("Negotiation_Log", F.coalesce(with_line_breaks("Negotiation_Log"), F.lit("")))
 
 
 def write_plan_table(plan: DataFrame, folder: str) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 #: Files that one batch writes for a week, at most.
 FILES_PER_WEEK = 8
+#: Lists of versions that stay, so that a reader that has just found one can still open it.
+KEPT_LISTS = 3
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -30,19 +32,22 @@ class WeekTable:
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self._written: set[tuple[str, str]] = set()
         self._replaced: set[tuple[str, str]] = set()
+        self._own_lists: list[int] = []
 
     def _lists(self) -> list[int]:
-        """Numbers of the complete lists; Spark marks a folder as complete after all of its files."""
+        """Numbers of all lists, the newest first; the last one may be incomplete."""
         fs, folder = hadoop_path(self.spark, f"{self.root}/lists")
-        if not fs.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        return sorted(int(n) for n in names if fs.exists(hadoop_path(self.spark, f"{self.root}/lists/{n}/_SUCCESS")[1]))
+        return sorted((int(s.getPath().getName()) for s in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
+
+    def _newest(self) -> int | None:
+        """The newest complete list; Spark marks a folder as complete after all of its files."""
+        fs, _ = hadoop_path(self.spark, self.root)
+        return next((n for n in self._lists() if fs.exists(hadoop_path(self.spark, f"{self.root}/lists/{n}/_SUCCESS")[1])), None)
 
     def versions(self) -> dict[str, str]:
         """The current version of every week; one entry a week."""
-        known = self._lists()
-        rows = self.spark.read.schema("week string, version string").parquet(f"{self.root}/lists/{known[-1]}").collect() if known else []
+        newest = self._newest()
+        rows = self.spark.read.schema("week string, version string").parquet(f"{self.root}/lists/{newest}").collect() if newest is not None else []
         return {r.week: r.version for r in rows}
 
     def read(self, weeks: list[str] | None = None) -> DataFrame:
@@ -56,7 +61,7 @@ class WeekTable:
     def replace_weeks(self, rows: DataFrame, weeks: list[str]) -> None:
         """Replaces ``weeks`` by ``rows``, which may read this table; a week without rows becomes empty.
 
-        Versions that this object wrote are deleted one batch after they were replaced.
+        Versions that this object wrote are deleted one batch after they were replaced, and its lists a few batches later.
         """
         version, now = uuid.uuid4().hex, self.versions()
         spread = F.pmod(F.hash(*[c for c in self.schema.names if c != "Date"]), F.lit(FILES_PER_WEEK))
@@ -69,6 +74,9 @@ class WeekTable:
         self.spark.createDataFrame(sorted(after.items()), "week string, version string").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/lists/{number}")
         for week, old in self._replaced:
             fs.delete(hadoop_path(self.spark, f"{self.root}/data/Date={week}/version={old}")[1], True)
+        self._own_lists.append(number)
+        while len(self._own_lists) > KEPT_LISTS:
+            fs.delete(hadoop_path(self.spark, f"{self.root}/lists/{self._own_lists.pop(0)}")[1], True)
         self._replaced = {(w, v) for w, v in now.items() if after.get(w) != v} & self._written
         self._written = (self._written | {(w, version) for w in kept}) - self._replaced
 

@@ -19,7 +19,7 @@ def _plan_rows(spark):
         (d("2027-01-04"), "B", 1.0, 2.0, 3.0, 2.0, 3.0, 1.0, 0.5, " Cut 1.5 by Agent."),
         (d("2027-01-04"), "B", 1.0, 2.0, 3.0, 2.0, 3.0, 1.0, 0.5, " Cut 1.5 by Agent."),
         (d("2027-01-11"), "C", 0.1, 0.2, 0.30000000000000004, 0.2, 1e-300, 0.0, float("nan"), None),
-        (d("2027-01-18"), "D", 1.0, 2.0, 3.0, 2.0, 3.0, 1.0, 1.0, 'Cut 1 due to capacity limit, "quoted"'),
+        (d("2027-01-18"), "D", 1.0, 2.0, 3.0, 2.0, 3.0, 1.0, 1.0, 'Cut 1 due to capacity limit, "quoted"\n and \\n more\r\n'),
     ]
     return spark.createDataFrame(rows, schemas.PLAN)
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from conftest import d, mondays
 from demandsmith.operators import reports
 from demandsmith.schemas import TIMELINE_COLUMNS
+from demandsmith.sources import export
 
 
 def _timeline(spark, rows):
@@ -70,3 +71,21 @@ def test_key_points(spark):
 def test_top_k_ties(spark):
     per = spark.createDataFrame([("B", 5.0), ("A", 5.0), ("C", 1.0)], "SKU string, total double")
     assert [(r.rank, r.SKU) for r in reports.top_k(per, "total", 2).collect()] == [(1, "A"), (2, "B")]
+
+
+def test_plan_grid_has_whole_numbers_and_dashes(spark):
+    weeks = [d("2027-01-04"), d("2027-01-11")]
+    plan = spark.createDataFrame([(weeks[0], "A", 1.5, 2.4, None), (weeks[1], "A", 10.0, 9.5, 12.0), (weeks[1], "B", 0.4, -0.5, 3.0)],
+                                 "Date date, SKU string, Baseline_P50 double, Constrained_Plan double, Upside double")
+    grid = reports.plan_grid(plan, weeks)
+    assert grid.columns == ["SKU", "series", "2027-01-04", "2027-01-11"]
+    assert sorted(map(tuple, grid.collect())) == [
+        ("A", "Baseline", "2", "10"), ("A", "Constrained Plan", "2", "10"), ("A", "Upside", "-", "12"),
+        ("B", "Baseline", "-", "0"), ("B", "Constrained Plan", "-", "0"), ("B", "Upside", "-", "3")]
+
+
+def test_table_profile_counts_rows_and_names_columns(spark, scratch):
+    spark.createDataFrame([("A", "x"), ("A", "x"), ("B", None)], "SKU string, Note string").write.parquet(f"{scratch}/strategic_skus.parquet")
+    spark.createDataFrame([], "SKU string, Segment string").write.parquet(f"{scratch}/segment_overrides.parquet")
+    found = export.table_profile(spark, scratch, ("strategic_skus", "segment_overrides"))
+    assert sorted(map(tuple, found.collect())) == [("segment_overrides", 0, 2, ["SKU", "Segment"]), ("strategic_skus", 3, 2, ["SKU", "Note"])]

@@ -95,6 +95,15 @@ def test_a_stopped_merge_loses_nothing(spark, scratch, monkeypatch):
     assert rows(again.read()) == rows(whole.read())
 
 
+def test_many_merges_leave_a_few_lists(spark, scratch):
+    table = ReportsTable(spark, scratch)
+    at = dt.datetime(2026, 1, 1)
+    for k in range(8):
+        table.merge(spark.createDataFrame([(d("2026-01-05"), "A", "ST-1", k, 0, 0, at + dt.timedelta(k))], schemas.SITE_SALES))
+    assert len(os.listdir(f"{scratch}/reports/lists")) <= 4
+    assert [r.Sales for r in ReportsTable(spark, scratch).read().collect()] == [7]
+
+
 def test_quarantine_can_be_read_again_and_again(spark, scratch):
     stream = HistoryStream(spark, os.path.join(scratch, "s"))
     raw = tables.site_sales(spark, data_dir("sf0.001"))
@@ -125,12 +134,13 @@ def test_a_planning_cycle_fits_each_series_once(spark, scratch, monkeypatch):
 
 
 def test_sales_text_comes_back_without_its_bad_lines(spark, scratch):
-    good = [(d("2026-01-05"), 'A "x", y', 5, 0, 1), (d("2026-01-12"), " B\nC", None, 1, None)]
+    good = [(d("2026-01-05"), 'A "x", y', 5, 0, 1), (d("2026-01-12"), " B\nC", None, 1, None), (d("2026-01-12"), "back\\slash \\n \\\r\n\\", 1, 1, 1)]
     sales_files.write_sales_csv(spark.createDataFrame(good, schemas.HISTORY), scratch + "/csv")
-    spark.createDataFrame([("Date,SKU,Sales,Promo_Flag,Marketing_Spend\n2026-13-45,A,5,0,0\n2026-01-05,A,many,0,0",)], "value string").coalesce(1).write.mode("append").text(scratch + "/csv")
+    spark.createDataFrame([("Date,SKU,Sales,Promo_Flag,Marketing_Spend\n2026-13-45,A,5,0,0\n2026-01-05,\"A,5,0,0\n2026-01-05,A,many,0,0",)], "value string").coalesce(1).write.mode("append").text(scratch + "/csv")
     found, bad = sales_files.read_sales_csv(spark, scratch + "/csv")
     assert rows(found) == sorted(good, key=str)
-    assert sorted(r.raw_text.strip() for r in bad.collect()) == ["2026-01-05,A,many,0,0", "2026-13-45,A,5,0,0"]
+    assert found.count() == len(good) and bad.count() == 3
+    assert sorted(r.raw_text for r in bad.collect()) == ['2026-01-05,"A,5,0,0', "2026-01-05,A,many,0,0", "2026-13-45,A,5,0,0"]
 
 
 def test_plan_versions_and_accuracy(spark):
@@ -154,7 +164,7 @@ def test_promotion_effect_and_season_levels(spark):
 
 def test_merged_overrides_do_not_depend_on_batches(spark):
     folder = data_dir("sf0.01")
-    assert rows(jobs.merge_segment_overrides(spark, folder)) == rows(jobs.merge_segment_overrides(spark, folder, batches=3))
+    assert rows(jobs.merge_segment_overrides(spark, folder)) == rows(jobs.merge_segment_overrides(spark, folder, batches=1))
 
 
 def test_reviews_agree_with_the_jobs_they_extend(spark):
