@@ -5,13 +5,13 @@ figures, and sometimes repeat a row exactly. The history counts, for each
 site, SKU and week, the report(s) with the latest ``Loaded_At`` once, sums
 them over sites, and fills every SKU's missing weeks with zero sales.
 
-Plan shape: the distinct runs as a hash aggregate (copies collapse map-side,
-so a group of copies holding a large share of all rows never reaches one
-task); the latest-report window then works on deduplicated rows keyed by
-site, SKU and week, which are small groups; the final sum over sites is a
-second hash aggregate with map-side combine, so a SKU sold at every site
-does not skew. The week grid is generated per SKU from two scalar
-subqueries, so no join or cross product is needed.
+Plan shape: reports are dealt out once, by site, SKU and week, and one sort
+finds the latest ones and their copies; such groups are small, and a large one
+goes to disk. Reading tasks keep no reports in memory, however large their
+part of the table is. The sum over sites is a hash aggregate with map-side
+combine, so a SKU sold at every site does not skew. The week grid is generated
+per SKU from two scalar subqueries, so no join or cross product is needed, and
+by many tasks.
 """
 
 from __future__ import annotations
@@ -46,12 +46,15 @@ def valid_reports(site_sales: DataFrame) -> DataFrame:
 
 
 def current_reports(valid: DataFrame) -> DataFrame:
-    """Distinct reports that carry the latest ``Loaded_At`` of their site, SKU and week."""
-    distinct = valid.select(*REPORT_COLUMNS).distinct()
-    latest = F.max("Loaded_At").over(Window.partitionBy("Site", "SKU", "Date"))
-    return (distinct.withColumn("_latest", latest)
-            .where(F.col("Loaded_At") == F.col("_latest"))
-            .drop("_latest"))
+    """Distinct reports that carry the latest ``Loaded_At`` of their site, SKU and week.
+
+    One sort finds both: copies lie side by side and share a rank, but not a row number.
+    """
+    by_load = Window.partitionBy("Site", "SKU", "Date").orderBy(F.desc("Loaded_At"), "Sales", "Promo_Flag", "Marketing_Spend")
+    return (valid.select(*REPORT_COLUMNS)
+            .withColumns({"_latest": F.first("Loaded_At").over(by_load), "_copy": F.row_number().over(by_load) - F.rank().over(by_load)})
+            .where((F.col("Loaded_At") == F.col("_latest")) & (F.col("_copy") == 0))
+            .drop("_latest", "_copy"))
 
 
 def latest_report_per_key(reports: DataFrame) -> DataFrame:
@@ -70,8 +73,13 @@ def latest_report_per_key(reports: DataFrame) -> DataFrame:
 
 
 def week_grid(skus: DataFrame, first_week, last_week) -> DataFrame:
-    """Every SKU of ``skus`` paired with each week from ``first_week`` to ``last_week``."""
-    return skus.select(
+    """Every SKU of ``skus`` paired with each week from ``first_week`` to ``last_week``.
+
+    The list of SKUs is small beside the grid. Without a number of partitions, adaptive
+    execution would join it into one, and a single task would make the whole grid.
+    """
+    tasks = int(skus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return skus.repartition(tasks).select(
         "SKU", F.explode(F.sequence(first_week, last_week, F.expr("INTERVAL 7 DAYS"))).alias("Date"))
 
 

@@ -42,6 +42,22 @@ def test_latest_report_wins_copies_count_once_and_weeks_fill(spark):
     assert sorted(r.reason for r in q) == ["missing_date", "missing_sku"]
 
 
+def test_many_tasks_make_the_week_grid(spark):
+    w0, w9 = d("2025-01-06"), d("2025-03-10")
+    rows = [(w, f"SKU_{i}", "ST-1", 1, 0, 0, T0) for i in range(40) for w in (w0, w9)]
+    grid = history.full_grid(history.valid_reports(_reports(spark, rows)))
+    by_task = grid.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in by_task) == 40 * 10
+    assert max(r["count"] for r in by_task) <= 40 * 10 / 4
+
+
+def test_different_reports_of_one_load_all_count_and_their_copies_do_not(spark):
+    w0 = d("2025-01-06")
+    rows = [(w0, "SKU_A", "ST-1", sales, None, 1, T1) for sales in (5, 7, None, 7, None)] + [(w0, "SKU_A", "ST-1", 100, 1, 1, T0)]
+    got = history.weekly_sales_panel(_reports(spark, rows)).collect()
+    assert [tuple(r) for r in got] == [(w0, "SKU_A", 12, 0, 3)]
+
+
 def test_latest_report_per_key_is_order_free_and_idempotent(spark):
     w0 = d("2025-01-06")
     rows = [
