@@ -60,14 +60,15 @@ def current_reports(valid: DataFrame) -> DataFrame:
 def latest_report_per_key(reports: DataFrame) -> DataFrame:
     """One report per site, SKU and week: the latest load wins.
 
+    Reports are dealt out before they are compared, as nearly every one has a key of its own.
+
     Ties on ``Loaded_At`` go to the largest Sales (null lowest), then
-    Promo_Flag, then Marketing_Spend. ``max`` of a struct is an ordinary
-    aggregate with a map-side partial step, and it is associative,
+    Promo_Flag, then Marketing_Spend. ``max`` of a struct is associative,
     commutative and idempotent, so merging batches in any order and any
     number of times gives the same table.
     """
     best = F.max(F.struct("Loaded_At", "Sales", "Promo_Flag", "Marketing_Spend")).alias("_b")
-    return (reports.groupBy("Site", "SKU", "Date").agg(best)
+    return (reports.repartition("Site", "SKU", "Date").groupBy("Site", "SKU", "Date").agg(best)
             .select("Site", "SKU", "Date", "_b.Sales", "_b.Promo_Flag",
                     "_b.Marketing_Spend", "_b.Loaded_At"))
 

@@ -43,36 +43,44 @@ def _stored(df: DataFrame, folder: str) -> DataFrame:
 def reconcile(pairs: DataFrame, skus: DataFrame, sites: DataFrame, rounds: int = 60) -> DataFrame:
     """One ``forecast`` for each row of ``pairs`` (Site, SKU, b) and Date of ``skus`` (SKU, Date, s) or ``sites`` (Site, Date, t).
 
-    A null or missing s or t sets no aim. Each turn stores its corrections, one row a SKU or site and Date, so lineage stays short.
+    A null or missing s or t sets no aim. All Dates, a horizon of weeks, are solved side by side: a pair stays one row, and its SKU and site bring arrays with a
+    correction for each Date. Each turn stores its corrections, one row a SKU or site, so lineage stays short.
     """
     folder = fresh_folder(pairs.sparkSession, "reconciled")
-    dates = skus.select("Date").union(sites.select("Date")).agg(F.array_sort(F.collect_set("Date"))).scalar()
-    rows = _stored(pairs.withColumn("Date", F.explode(dates)), f"{folder}/pairs")
+    rows, skus, sites = _stored(pairs.select("Site", "SKU", "b"), f"{folder}/pairs"), _stored(skus, f"{folder}/skus"), _stored(sites, f"{folder}/sites")
+    dates = [r.Date for r in skus.select("Date").union(sites.select("Date")).where("Date IS NOT NULL").distinct().orderBy("Date").collect()]
+    if not dates:
+        return rows.select("Site", "SKU", F.lit(None).cast("date").alias("Date"), F.lit(None).cast("double").alias("forecast")).limit(0)
+    weeks = range(len(dates))
 
     def aims(aim: DataFrame, key: str, value: str) -> DataFrame:
-        """Corrections, at first 0, beside the aims and the recent volumes."""
-        volume = rows.groupBy(key, "Date").agg(F.sum("b").alias("volume"))
-        return _stored(volume.join(aim, [key, "Date"], "left").select(key, "Date", "volume", F.col(value).alias("aim")), f"{folder}/{key}")
+        """The recent volume and the aim of each Date."""
+        by_date = aim.groupBy(key).agg(*[F.max(F.when(F.col("Date") == day, F.col(value))).alias(f"aim{k}") for k, day in enumerate(dates)])
+        found = rows.groupBy(key).agg(F.sum("b").alias("volume")).join(by_date, key, "left")
+        return _stored(found.select(key, "volume", F.array(*[f"aim{k}" for k in weeks]).alias("aim")), f"{folder}/{key}")
 
-    def factor() -> Column:
-        return 1 - F.col("u") - F.col("v")
+    def factor(k: int) -> Column:
+        return 1 - F.col("u")[k] - F.col("v")[k]
 
-    def turn(key: str, own: str, other: str, both: DataFrame, aim: DataFrame) -> DataFrame:
+    def turn(key: str, own: str, other: str, both: DataFrame, aim: DataFrame, old: DataFrame) -> DataFrame:
         """The corrections of one side, given the other's. Rows at 0 stay there until the corrections say otherwise."""
-        active = factor() > 0
-        sums = both.groupBy(key, "Date").agg(F.sum(F.when(active, F.col("b"))).alias("n"), F.sum(F.when(active, F.col("b") * (1 - F.col(other)))).alias("c"), F.first(own).alias("old"))
-        n, c = F.coalesce("n", F.lit(0.0)), F.coalesce("c", F.lit(0.0))
-        value = F.when(F.col("aim").isNull(), 0.0).otherwise((c - F.col("aim")) / (F.col("volume") + n))
-        return sums.join(aim, [key, "Date"]).select(key, "Date", value.alias(own), F.abs(value - F.col("old")).alias("change"))
+        sums = both.groupBy(key).agg(
+            *[F.sum(F.when(factor(k) > 0, F.col("b")).otherwise(0.0)).alias(f"n{k}") for k in weeks],
+            *[F.sum(F.when(factor(k) > 0, F.col("b") * (1 - F.col(other)[k])).otherwise(0.0)).alias(f"c{k}") for k in weeks])
+        new = F.array(*[F.when(F.col("aim")[k].isNull(), 0.0).otherwise((F.col(f"c{k}") - F.col("aim")[k]) / (F.col("volume") + F.col(f"n{k}"))) for k in weeks])
+        return (sums.join(aim, key).join(old, key).select(key, new.alias("new"), F.col(own).alias("old"))
+                .select(key, F.col("new").alias(own), F.array_max(F.zip_with("new", "old", lambda x, y: F.abs(x - y))).alias("change")))
 
     of_sku, of_site = aims(skus, "SKU", "s"), aims(sites, "Site", "t")
-    u = of_sku.select("SKU", "Date", F.lit(0.0).alias("u"))
-    v = of_site.select("Site", "Date", F.lit(0.0).alias("v"))
+    zeros = F.array(*[F.lit(0.0)] * len(dates))
+    u, v = of_sku.select("SKU", zeros.alias("u")), of_site.select("Site", zeros.alias("v"))
     for k in range(rounds):
-        u = _stored(turn("SKU", "u", "v", rows.join(u, ["SKU", "Date"]).join(v, ["Site", "Date"]), of_sku), f"{folder}/u={k}").drop("change")
-        after = _stored(turn("Site", "v", "u", rows.join(u, ["SKU", "Date"]).join(v, ["Site", "Date"]), of_site), f"{folder}/v={k}")
+        # The side that is summed is joined last, so that its pairs already lie together.
+        u = _stored(turn("SKU", "u", "v", rows.join(v, "Site").join(u, "SKU"), of_sku, u), f"{folder}/u={k}").drop("change")
+        after = _stored(turn("Site", "v", "u", rows.join(u, "SKU").join(v, "Site"), of_site, v), f"{folder}/v={k}")
         v = after.drop("change")
         if (after.agg(F.max("change")).first()[0] or 0.0) < EXACT:
             break
-    met = rows.join(u, ["SKU", "Date"]).join(v, ["Site", "Date"])
-    return met.select("Site", "SKU", "Date", (F.col("b") * F.greatest(F.lit(0.0), factor())).alias("forecast"))
+    met = rows.join(u, "SKU").join(v, "Site")
+    forecasts = F.array(*[F.struct(F.lit(day).alias("Date"), (F.col("b") * F.greatest(F.lit(0.0), factor(k))).alias("forecast")) for k, day in enumerate(dates)])
+    return met.select("Site", "SKU", F.inline(forecasts))
