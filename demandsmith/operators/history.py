upsert_site_reports: read the reports once and shuffle them once

Symptom: A load into the table of current reports read its input twice and shuffled and sorted every report twice.
Evidence: At 8.8 million reports it read 26.2 million rows, shuffled 536 MB and took 935 CPU seconds a GB. One pass only looked for the weeks to merge with, though nothing was stored yet; one shuffle compared reports, and another dealt them out again for the files of each week.
Fix: Reports are dealt out by week and part before they are compared, so they are written as they lie. A table that is still new is not searched for weeks to merge with.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1066 s, shuffle 5.62 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.85 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5196 -> 4056 s, shuffle 34.25 -> 16.15 GB, spill 3.86 -> 1.18 GB, read 18.61 -> 16.02 GB, longest task 20 -> 35 s, peak JVM execution memory of a task 738 -> 772 MB; with hot keys, at 1 GB of input CPU 1154 -> 1056 s, shuffle 5.60 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.84 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -57,10 +57,11 @@ def current_reports(valid: DataFrame) -> DataFrame:
             .drop("_latest", "_copy"))
 
 
-def latest_report_per_key(reports: DataFrame) -> DataFrame:
+def latest_report_per_key(reports: DataFrame, *dealt_by: str) -> DataFrame:
     """One report per site, SKU and week: the latest load wins.
 
     Reports are dealt out before they are compared, as nearly every one has a key of its own.
+    Reports that already are name the columns in ``dealt_by``; these must follow from the key, and stay in the result.
 
     Ties on ``Loaded_At`` go to the largest Sales (null lowest), then
     Promo_Flag, then Marketing_Spend. ``max`` of a struct is associative,
@@ -68,8 +69,10 @@ def latest_report_per_key(reports: DataFrame) -> DataFrame:
     number of times gives the same table.
     """
     best = F.max(F.struct("Loaded_At", "Sales", "Promo_Flag", "Marketing_Spend")).alias("_b")
-    return (reports.repartition("Site", "SKU", "Date").groupBy("Site", "SKU", "Date").agg(best)
-            .select("Site", "SKU", "Date", "_b.Sales", "_b.Promo_Flag",
+    key = ("Site", "SKU", "Date")
+    dealt = reports if dealt_by else reports.repartition(*key)
+    return (dealt.groupBy(*dict.fromkeys((*dealt_by, *key))).agg(best)
+            .select(*dict.fromkeys((*key, *dealt_by)), "_b.Sales", "_b.Promo_Flag",
                     "_b.Marketing_Spend", "_b.Loaded_At"))
 
 

@@ -73,8 +73,8 @@ class HistoryStream:
         history.quarantined_reports(batch).write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch={batch_id}")
         valid = history.valid_reports(batch)
-        weeks = weeks_of(valid)
-        if not weeks:
+        weeks = weeks_of(valid, self.reports)
+        if weeks == []:
             return
         merged = self.reports.read(weeks).select(*history.REPORT_COLUMNS).unionByName(valid)
         self.reports.replace_weeks(history.current_reports(merged), weeks)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from demandsmith import schemas
 from demandsmith.operators.history import REPORT_COLUMNS, latest_report_per_key
-from demandsmith.streaming.week_table import WeekTable, weeks_of
+from demandsmith.streaming.week_table import WeekTable, dealt_by_week, weeks_of
 
 REPORTS = T.StructType([f for f in schemas.SITE_SALES.fields if f.name in REPORT_COLUMNS])
 
@@ -29,7 +29,7 @@ class ReportsTable:
     def merge(self, batch: DataFrame) -> None:
         """Merges a batch of valid reports into the weeks it touches."""
         batch = batch.select(*REPORT_COLUMNS)
-        weeks = weeks_of(batch)
-        if weeks:
-            merged = self.table.read(weeks).select(*REPORT_COLUMNS).unionByName(batch)
-            self.table.replace_weeks(latest_report_per_key(merged), weeks)
+        weeks = weeks_of(batch, self.table)
+        if weeks != []:
+            merged = dealt_by_week(self.table.read(weeks).select(*REPORT_COLUMNS).unionByName(batch), "Site", "SKU")
+            self.table.replace_weeks(latest_report_per_key(merged, "Date", "part"), weeks)

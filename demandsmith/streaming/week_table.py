@@ -44,6 +44,10 @@ class WeekTable:
         fs, _ = hadoop_path(self.spark, self.root)
         return next((n for n in self._lists() if fs.exists(hadoop_path(self.spark, f"{self.root}/lists/{n}/_SUCCESS")[1])), None)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        return self._newest() is None
+
     def versions(self) -> dict[str, str]:
         """The current version of every week; one entry a week."""
         newest = self._newest()
@@ -58,16 +62,20 @@ class WeekTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data").parquet(*paths).select(*self.schema.names)
 
-    def replace_weeks(self, rows: DataFrame, weeks: list[str]) -> None:
-        """Replaces ``weeks`` by ``rows``, which may read this table; a week without rows becomes empty.
+    def replace_weeks(self, rows: DataFrame, weeks: list[str] | None = None) -> None:
+        """Replaces ``weeks``, or all weeks, by ``rows``, which may read this table; a week without rows becomes empty.
 
+        Rows that ``dealt_by_week`` has dealt out, with its ``part``, are written as they lie; others are dealt out first.
         Versions that this object wrote are deleted one batch after they were replaced, and its lists a few batches later.
         """
         version, now = uuid.uuid4().hex, self.versions()
-        spread = F.pmod(F.hash(*[c for c in self.schema.names if c != "Date"]), F.lit(FILES_PER_WEEK))
-        (rows.select(*self.schema.names).withColumn("version", F.lit(version)).repartition("Date", spread)
+        dealt = rows if "part" in rows.columns else dealt_by_week(rows, *[c for c in self.schema.names if c != "Date"])
+        (dealt.where(F.col("Date").isNotNull()).select(*self.schema.names).withColumn("version", F.lit(version))
          .write.mode("append").partitionBy("Date", "version").parquet(f"{self.root}/data"))
-        fs, _ = hadoop_path(self.spark, self.root)
+        fs, data = hadoop_path(self.spark, f"{self.root}/data")
+        if weeks is None:
+            folders = [s.getPath().getName() for s in fs.listStatus(data)]
+            weeks = [name.removeprefix("Date=") for name in folders if name.startswith("Date=")]
         kept = [w for w in weeks if fs.exists(hadoop_path(self.spark, f"{self.root}/data/Date={w}/version={version}")[1])]
         after = {w: v for w, v in now.items() if w not in weeks} | dict.fromkeys(kept, version)
         number = max(self._lists(), default=0) + 1
@@ -81,6 +89,20 @@ class WeekTable:
         self._written = (self._written | {(w, version) for w in kept}) - self._replaced
 
 
-def weeks_of(rows: DataFrame) -> list[str]:
-    """The weeks in which ``rows`` lie, bounded by the span of weeks."""
+def dealt_by_week(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows dealt out as a ``WeekTable`` stores them: by ``Date`` and ``part``, a number that follows from ``key``.
+
+    Rows of one key and week stay together. Grouped by ``Date``, ``part`` and the key, they need no second shuffle
+    to be written, and no second sort, as they come in order of their weeks.
+    """
+    return rows.withColumn("part", F.pmod(F.hash(*key), F.lit(FILES_PER_WEEK))).repartition("Date", "part")
+
+
+def weeks_of(rows: DataFrame, table: WeekTable) -> list[str] | None:
+    """The weeks of ``table`` that ``rows`` touch, bounded by the span of weeks.
+
+    None stands for all weeks: a table without any has none to choose from, so the rows need not be read for it.
+    """
+    if table.is_new():
+        return None
     return [r[0] for r in rows.select(F.col("Date").cast("string")).distinct().collect()]

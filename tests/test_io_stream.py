@@ -1,5 +1,7 @@
+import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from demandsmith.operators import history
 from demandsmith.sources import export, plan_files, segments, tables
 from demandsmith.streaming.history_stream import HistoryStream
 from demandsmith.streaming.reports_table import ReportsTable
+from demandsmith.streaming.week_table import WeekTable
 
 
 def _plan_rows(spark):
@@ -76,6 +79,50 @@ def test_upsert_in_batches_and_twice(spark, scratch):
     assert once.read().count() == once.read().select("Site", "SKU", "Date").distinct().count()
 
 
+def test_a_merge_deals_reports_out_once_and_a_first_one_reads_them_once(spark, scratch, monkeypatch):
+    valid = history.valid_reports(tables.site_sales(spark, data_dir("sf0.001")))
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    table = ReportsTable(spark, os.path.join(scratch, "t"))
+    written = []
+    replace = WeekTable.replace_weeks
+    monkeypatch.setattr(WeekTable, "replace_weeks", lambda self, rows, weeks=None: (written.append(rows), replace(self, rows, weeks)))
+    table.merge(valid.coalesce(1).mapInArrow(counted, valid.schema))
+    assert passes.value == 1
+    table.merge(valid)
+    assert [_dealt_by(rows) for rows in written] == [["Date"], ["Date"]]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _dealt_by(df):
+    """The first column of each shuffle by key."""
+    return re.findall(r"Exchange hashpartitioning\((\w+)", _plan(df))
+
+
+def test_odd_batches_merge_as_before(spark, scratch):
+    at = dt.datetime(2026, 3, 1)
+    week = d("2026-01-05")
+    table = ReportsTable(spark, os.path.join(scratch, "t"))
+    table.merge(spark.createDataFrame([], schemas.SITE_SALES))
+    assert table.read().count() == 0
+    # Made-up reports: without a site, without a load time or figures, sent twice, and without a week, which no table keeps.
+    odd = [(week, "A", None, 1, 0, 0, at), (week, "A", None, 2, 0, 0, at), (week, "A", "ST-1", None, None, None, None),
+           (week, "B", "ST-1", 5, 1, 2, at), (week, "B", "ST-1", 5, 1, 2, at), (None, "B", "ST-1", 7, 0, 0, at)]
+    kept = {("A", None, 2), ("A", "ST-1", None), ("B", "ST-1", 5)}
+    first = ReportsTable(spark, os.path.join(scratch, "first"))
+    for merged in (table, first, first):
+        merged.merge(spark.createDataFrame(odd, schemas.SITE_SALES))
+        found = merged.read().collect()
+        assert len(found) == 3 and {(r.SKU, r.Site, r.Sales) for r in found} == kept
+
+
 def _stage(spark, folder, df, pieces):
     edges = df.select(F.percentile_approx(F.unix_micros("Loaded_At"),
                                           [i / pieces for i in range(1, pieces)])).first()[0]
