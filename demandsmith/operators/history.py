@@ -45,13 +45,15 @@ def valid_reports(site_sales: DataFrame) -> DataFrame:
             .select(*REPORT_COLUMNS))
 
 
-def current_reports(valid: DataFrame) -> DataFrame:
+def current_reports(valid: DataFrame, *dealt_by: str) -> DataFrame:
     """Distinct reports that carry the latest ``Loaded_At`` of their site, SKU and week.
 
     One sort finds both: copies lie side by side and share a rank, but not a row number.
+    Reports that are dealt out already name the columns in ``dealt_by``; these must follow from the key, and stay in the result.
     """
-    by_load = Window.partitionBy("Site", "SKU", "Date").orderBy(F.desc("Loaded_At"), "Sales", "Promo_Flag", "Marketing_Spend")
-    return (valid.select(*REPORT_COLUMNS)
+    key = dict.fromkeys((*dealt_by, "Site", "SKU", "Date"))
+    by_load = Window.partitionBy(*key).orderBy(F.desc("Loaded_At"), "Sales", "Promo_Flag", "Marketing_Spend")
+    return (valid.select(*dict.fromkeys((*REPORT_COLUMNS, *dealt_by)))
             .withColumns({"_latest": F.first("Loaded_At").over(by_load), "_copy": F.row_number().over(by_load) - F.rank().over(by_load)})
             .where((F.col("Loaded_At") == F.col("_latest")) & (F.col("_copy") == 0))
             .drop("_latest", "_copy"))

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from demandsmith import schemas
 from demandsmith.operators import history
 from demandsmith.streaming.reports_table import REPORTS
-from demandsmith.streaming.week_table import WeekTable, hadoop_path, weeks_of
+from demandsmith.streaming.week_table import WeekTable, dealt_by_week, hadoop_path, weeks_of
 
 _SPARSE = T.StructType([
     T.StructField("SKU", T.StringType()),
@@ -54,9 +54,7 @@ class HistoryStream:
     def read_history(self) -> DataFrame:
         """The weekly history: one row per SKU and week over the weeks seen so far."""
         sparse = self.totals.read()
-        span = sparse.agg(F.struct(F.min("Date").alias("lo"), F.max("Date").alias("hi"))).scalar()
-        grid = history.week_grid(sparse.select("SKU").distinct(), span["lo"], span["hi"])
-        return history.sum_reports_over_sites(sparse, grid)
+        return history.sum_reports_over_sites(sparse, history.full_grid(sparse))
 
     def read_quarantine(self) -> DataFrame | None:
         """Rows set aside so far, with the reason; None before the first batch."""
@@ -76,8 +74,8 @@ class HistoryStream:
         weeks = weeks_of(valid, self.reports)
         if weeks == []:
             return
-        merged = self.reports.read(weeks).select(*history.REPORT_COLUMNS).unionByName(valid)
-        self.reports.replace_weeks(history.current_reports(merged), weeks)
+        merged = dealt_by_week(self.reports.read(weeks).select(*history.REPORT_COLUMNS).unionByName(valid), "Site", "SKU")
+        self.reports.replace_weeks(history.current_reports(merged, "Date", "part"), weeks)
         self.totals.replace_weeks(self._week_totals(self.reports.read(weeks)), weeks)
 
     @staticmethod

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import d, data_dir
+from conftest import d, data_dir, mondays
 from demandsmith import jobs, schemas
 from demandsmith.operators import history
 from demandsmith.sources import export, plan_files, segments, tables
@@ -123,6 +123,26 @@ def test_odd_batches_merge_as_before(spark, scratch):
         assert len(found) == 3 and {(r.SKU, r.Site, r.Sales) for r in found} == kept
 
 
+def test_streamed_history_deals_reports_out_once_and_finds_skus_and_span_in_one_pass(spark, scratch, monkeypatch):
+    at = dt.datetime(2026, 3, 1)
+    weeks = mondays("2026-01-05", 3)
+    # Made-up reports: a tie that counts twice, exact copies that count once, a site that is null, and a late restatement.
+    first = [(weeks[0], " a", "ST-1", 4, 1, 1, at), (weeks[0], "A", "ST-1", 5, 0, 1, at), (weeks[2], "B", None, 3, 0, None, at), (weeks[2], "B", None, 3, 0, None, at),
+             (None, "A", "ST-1", 9, 0, 0, at), (weeks[0], " ", "ST-1", 9, 0, 0, at)]
+    late = [(weeks[2], "B", None, 8, 0, 2, at + dt.timedelta(1)), (weeks[1], "B", "ST-2", None, None, None, at)]
+    stream = HistoryStream(spark, os.path.join(scratch, "s"))
+    written = []
+    replace = WeekTable.replace_weeks
+    monkeypatch.setattr(WeekTable, "replace_weeks", lambda self, rows, weeks=None: (written.append(rows), replace(self, rows, weeks)))
+    for k, rows in enumerate((first, late)):
+        stream.process_batch(spark.createDataFrame(rows, schemas.SITE_SALES), k)
+    assert [_dealt_by(rows) for rows in written[::2]] == [["Date"], ["Date"]]
+    got = stream.read_history()
+    assert _rows(got) == _rows(history.weekly_sales_panel(spark.createDataFrame(first + late, schemas.SITE_SALES)))
+    # The SKUs and the span of weeks come from one pass.
+    assert "ReusedExchange" in _plan(got)
+
+
 def _stage(spark, folder, df, pieces):
     edges = df.select(F.percentile_approx(F.unix_micros("Loaded_At"),
                                           [i / pieces for i in range(1, pieces)])).first()[0]
