@@ -68,14 +68,15 @@ def latest_report_per_key(reports: DataFrame, *dealt_by: str) -> DataFrame:
     Ties on ``Loaded_At`` go to the largest Sales (null lowest), then
     Promo_Flag, then Marketing_Spend. ``max`` of a struct is associative,
     commutative and idempotent, so merging batches in any order and any
-    number of times gives the same table.
+    number of times gives the same table. ``reports`` may lack the last of these
+    columns; those that it has get the same values without them.
     """
-    best = F.max(F.struct("Loaded_At", "Sales", "Promo_Flag", "Marketing_Spend")).alias("_b")
+    figures = [c for c in ("Sales", "Promo_Flag", "Marketing_Spend") if c in reports.columns]
+    best = F.max(F.struct("Loaded_At", *figures)).alias("_b")
     key = ("Site", "SKU", "Date")
     dealt = reports if dealt_by else reports.repartition(*key)
     return (dealt.groupBy(*dict.fromkeys((*dealt_by, *key))).agg(best)
-            .select(*dict.fromkeys((*key, *dealt_by)), "_b.Sales", "_b.Promo_Flag",
-                    "_b.Marketing_Spend", "_b.Loaded_At"))
+            .select(*dict.fromkeys((*key, *dealt_by)), *[f"_b.{c}" for c in figures], "_b.Loaded_At"))
 
 
 def week_grid(skus: DataFrame, first_week, last_week) -> DataFrame:

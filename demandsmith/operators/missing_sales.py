@@ -104,7 +104,8 @@ def fill_missing_sales(site_sales: DataFrame) -> DataFrame:
     A week is null if all its reports lack sales and none can be estimated, and 0 without reports.
     """
     valid = valid_reports(site_sales)
-    reports = estimated_reports(latest_report_per_key(valid))
+    # Sales decide before the other figures which report counts, so these need not be shuffled.
+    reports = estimated_reports(latest_report_per_key(valid.drop("Promo_Flag", "Marketing_Spend")))
     counted = reports.select("SKU", "Date", F.coalesce(F.col("Sales").cast("double"), "level").alias("sales"), F.col("level").isNotNull().cast("long").alias("filled"), F.lit(1).alias("report"))
     grid = full_grid(valid).select("SKU", "Date", F.lit(None).cast("double").alias("sales"), F.lit(0).cast("long").alias("filled"), F.lit(0).alias("report"))
     sums = counted.unionByName(grid).groupBy("SKU", "Date").agg(F.sum("sales").alias("sales"), F.sum("filled").alias("filled_reports"), F.sum("report").alias("reports"))

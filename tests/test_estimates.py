@@ -62,6 +62,19 @@ def test_missing_reports_are_filled_and_known_sales_stay(spark):
         ("B", weeks[0]): (None, 0), ("B", weeks[1]): (0, 0), ("B", weeks[2]): (0, 0), ("B", weeks[3]): (0, 0)}
 
 
+def test_missing_sales_shuffle_no_figures_they_do_not_need(spark):
+    weeks = mondays("2026-01-05", 2)
+    at = dt.datetime(2026, 3, 1)
+    # Made-up reports: loads that tie, with and without sales, a later load without sales, an exact copy, and no site.
+    data = [(weeks[0], "A", "ST-1", 4, 1, 9, at), (weeks[0], "A", "ST-1", 6, 0, None, at), (weeks[0], "A", "ST-1", None, 1, 99, at),
+            (weeks[1], "A", "ST-1", 8, 0, 0, at), (weeks[1], "A", "ST-1", None, None, None, at + dt.timedelta(1)),
+            (weeks[1], "A", None, 3, 0, 0, None), (weeks[1], "A", None, 3, 0, 0, None)]
+    found = missing_sales.fill_missing_sales(spark.createDataFrame(data, schemas.SITE_SALES))
+    assert {(r.Date, r.Sales_Filled, r.filled_reports) for r in found.collect()} == {(weeks[0], 6, 0), (weeks[1], 9, 1)}
+    above_the_scans = [x for x in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Scan" not in x]
+    assert not any("Marketing_Spend" in x or "Promo_Flag" in x for x in above_the_scans)
+
+
 def test_new_skus_follow_earlier_launches(spark):
     weeks = mondays("2025-01-06", 60)
     draw = np.random.default_rng(1)
